@@ -86,6 +86,30 @@ def third_token(ngram) -> Column:
     return F.substring_index(first_tokens(ngram, 3), " ", -1)
 
 
+def sql_string_literal(text: str) -> str:
+    """``text`` as a Spark SQL string literal; every character but ASCII letters and digits is escaped."""
+    units = text.encode("utf-16-be")
+    out = []
+    for i in range(0, len(units), 2):
+        code = int.from_bytes(units[i:i + 2], "big")
+        ch = chr(code)
+        out.append(ch if ch.isascii() and ch.isalnum() else f"\\u{code:04x}")
+    return "'" + "".join(out) + "'"
+
+
+def contains_any_token(tokens_sql: str, words: list[str]) -> Column:
+    """Whether any element of the array expression ``tokens_sql`` equals one of ``words``.
+
+    The word list is written into one SQL expression, so building the
+    predicate costs one call into the JVM however long the list is; the
+    optimizer turns the IN list into a hash set.
+    """
+    if not words:
+        return F.lit(False)
+    listed = ", ".join(sql_string_literal(w) for w in words)
+    return F.expr(f"exists({tokens_sql}, t -> t IN ({listed}))")
+
+
 def md5_bucket(text, modulus: int) -> Column:
     """First 8 hex digits of md5(UTF-8 text) as an unsigned integer, modulo ``modulus``."""
     head = F.substring(F.md5(_col(text)), 1, 8)

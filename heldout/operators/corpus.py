@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heldout.functions.text import (
     before_first_tab,
+    contains_any_token,
     long_ngram_tokens,
     md5_bucket,
     only_tabs,
@@ -34,6 +35,9 @@ REASON_TOO_FEW_TOKENS = "too_few_tokens"
 REASON_STOP_WORD = "stop_word"
 REJECT_REASONS = [REASON_NO_FIELDS, REASON_TOO_FEW_TOKENS, REASON_STOP_WORD]
 
+# Tokens of the ``ngram`` column of an n-gram of at least two tokens, as SQL.
+NGRAM_TOKENS_SQL = "split(rtrim(ngram), ' ', -1)"
+
 StopWords = DataFrame | Iterable[str]
 
 
@@ -96,9 +100,9 @@ def with_stop_flag(df: DataFrame, stop_words: StopWords, tokens: Column, out: st
 def _drop_stop_word_records(records: DataFrame, stop_words: StopWords) -> DataFrame:
     """Records (n-grams of at least two tokens) with no token equal to a stop word."""
     words = stop_word_list(stop_words)
-    tokens = long_ngram_tokens(F.col("ngram"))
     if words is not None:
-        return records.where(~F.exists(tokens, lambda t: t.isin(words)))
+        return records.where(~contains_any_token(NGRAM_TOKENS_SQL, words))
+    tokens = long_ngram_tokens(F.col("ngram"))
     return with_stop_flag(records, stop_words, tokens, "_stop").where(~F.col("_stop")).drop("_stop")
 
 
@@ -112,7 +116,7 @@ def annotate_records(raw: DataFrame, stop_words: StopWords) -> DataFrame:
     words = stop_word_list(stop_words)
     long_enough = token_count(F.col("ngram")) >= MIN_TOKENS
     if words is not None:
-        has_stop = F.exists(long_ngram_tokens(F.col("ngram")), lambda t: t.isin(words))
+        has_stop = contains_any_token(NGRAM_TOKENS_SQL, words)
         flagged = with_ngram
     else:
         flagged = with_stop_flag(with_ngram, stop_words, long_ngram_tokens(F.col("ngram")), "_stop")
@@ -160,18 +164,19 @@ def ngram_records_from_text(documents: DataFrame, n: int = 3, id_col: str = "doc
 
     Tokens are maximal runs of characters other than space, tab, carriage
     return and newline, read across line breaks. ``record_id`` is
-    ``doc_id:p`` for the record starting at token ``p``. The work is a narrow
-    per-row array transform: documents are never regrouped.
+    ``doc_id:p`` for the record starting at token ``p``. White space is first
+    collapsed to single spaces; one regular expression then captures, at
+    every token start, the ``n`` tokens from there. This is a narrow per-row
+    step: documents are never regrouped.
     """
-    tokens = F.filter(F.split(F.col(text_col), "[ \\t\\r\\n]+", -1), lambda t: F.length(t) > 0)
-    with_tokens = documents.select(F.col(id_col).alias("_doc"), tokens.alias("_tokens")).where(
-        F.size("_tokens") >= n
-    )
-    grams = F.transform(
-        F.sequence(F.lit(0), F.size("_tokens") - n),
-        lambda p: F.array_join(F.slice(F.col("_tokens"), p + 1, n), " "),
-    )
-    return with_tokens.select("_doc", F.posexplode(grams).alias("_pos", "ngram")).select(
-        F.concat_ws(":", F.col("_doc").cast("string"), F.col("_pos").cast("string")).alias("record_id"),
-        "ngram",
+    text = F.btrim(F.regexp_replace(F.col(text_col), "[ \\t\\r\\n]+", " "), F.lit(" "))
+    window = " ".join(["[^ ]+"] * n)
+    grams = F.regexp_extract_all(text, F.lit(f"(?<![^ ])(?=({window}))"), 1)
+    return (
+        documents.where(F.col(text_col).isNotNull())
+        .select(F.col(id_col).alias("_doc"), F.posexplode(grams).alias("_pos", "ngram"))
+        .select(
+            F.concat_ws(":", F.col("_doc").cast("string"), F.col("_pos").cast("string")).alias("record_id"),
+            "ngram",
+        )
     )

@@ -119,12 +119,13 @@ def fit(counts: DataFrame, materialized: bool = False, broadcast_rows: int = BRO
     """Fit the class tables and N to per-n-gram fold counts (ngram, c0, c1).
 
     Unless ``materialized`` says the counts already come from saved files,
-    they are checkpointed first, so the size check and the final join reuse
-    them instead of re-running the count.
+    they are written to the shared folder first, so the size check and the
+    final join read them instead of re-running the count. The joint
+    histogram is small and is simply recomputed from the saved counts.
     """
     if not materialized:
-        counts = cut_lineage(counts)
-    hist = cut_lineage(joint_histogram(counts))
+        counts = cut_lineage(counts, "fold-counts")
+    hist = joint_histogram(counts)
     row = hist.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum((F.col("c0") + F.col("c1")) * F.col("k")), F.lit(0)).alias("n"),

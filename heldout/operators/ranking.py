@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.functions.text import first_tokens, format_12, space_tokens, third_token
-from heldout.session import cut_lineage
+from heldout.session import fresh_folder
 
 DEFAULT_K = 5
 
@@ -40,24 +40,30 @@ def report_order(prefix: str = "prefix", probability: str = "probability", tiebr
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add the 1-based place of each row in a total order, without a single-task window.
 
-    The frame is range-partitioned and sorted in parallel, then checkpointed
-    so partition contents and order are fixed. Each row's place is the number
-    of rows in earlier partitions (a table with one row per partition) plus
-    its index inside its partition.
+    The frame is range-partitioned, sorted in parallel and written as a
+    Parquet table in the shared folder: part file ``i`` holds the ``i``-th
+    range, in order. A row's place is the number of rows in earlier files
+    (a table with one row per file) plus its row index inside its file.
     """
-    ordered = cut_lineage(df.orderBy(*order))
-    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_row", F.monotonically_increasing_id()
+    spark = df.sparkSession
+    path = fresh_folder(spark, "ordered")
+    df.orderBy(*order).write.parquet(path)
+    ordered = spark.read.parquet(path).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition of the ordered frame: a bounded broadcast.
-    index_in_part = F.col("_row") - F.shiftleft(F.col("_part").cast("bigint"), 33)
+    files = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_file",
+        "_size",
+        F.regexp_extract("_file", r"^part-(\d+)", 1).cast("bigint").alias("_part"),
+        F.regexp_extract("_file", r"-c(\d+)", 1).cast("bigint").alias("_chunk"),
+    )
+    before = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # One row per written file: a bounded broadcast.
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + index_in_part + 1).cast("bigint"))
-        .drop("_part", "_row", "_offset")
+        ordered.join(F.broadcast(offsets), "_file")
+        .withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("bigint"))
+        .drop("_file", "_row", "_offset")
     )
 
 
@@ -75,6 +81,23 @@ def rank_within_prefix(df: DataFrame, limit: int | None = None, rank: str = "ran
     return ranked
 
 
+def rank_all_within_prefix(df: DataFrame, rank: str = "rank") -> DataFrame:
+    """Rank every row within its prefix, with no limit, without gathering a prefix in one task.
+
+    Rows get their place in the global (prefix, probability desc, ngram)
+    order from a range-partitioned sort, which splits a crowded prefix over
+    many tasks; the rank is that place minus the prefix's first place, a
+    partially aggregated minimum joined back on the prefix.
+    """
+    positioned = with_position(df, report_order("prefix", "probability", "ngram"), "_pos")
+    starts = positioned.groupBy("prefix").agg(F.min("_pos").alias("_start"))
+    return (
+        positioned.join(starts, "prefix")
+        .withColumn(rank, (F.col("_pos") - F.col("_start") + 1).cast("int"))
+        .drop("_pos", "_start")
+    )
+
+
 def top_k_continuations(probabilities: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """The ``k`` likeliest words of every prefix: (prefix, rank, word, ngram, probability)."""
     ranked = rank_within_prefix(with_prefix_word(probabilities.select("ngram", "probability")), k)

@@ -75,3 +75,21 @@ def merge_into_keyed_table(spark: SparkSession, path: str, rows: DataFrame, keys
     out = f"{path}/v={target_version}"
     latest_per_key(merged, keys, order_col).write.mode("overwrite").parquet(out)
     return spark.read.schema(schema).parquet(out)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to ``path/batch=<id>``; a replayed batch overwrites its own folder."""
+    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All written batches with their ``batch`` number, or an empty frame of ``schema`` plus ``batch``."""
+    fs, root, _ = _fs(spark, path)
+    if not fs.exists(root):
+        return spark.createDataFrame([], f"{schema}, batch INT")
+    return spark.read.schema(f"{schema}, batch INT").parquet(path)
+
+
+def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the row of the newest batch (update-mode output folded into a table)."""
+    return latest_per_key(batches, keys, "batch").drop("batch")

@@ -45,7 +45,7 @@ from heldout.sources.stages import (
     write_total,
     write_tsv,
 )
-from heldout.sources.tables import read_table
+from heldout.sources.tables import read_table, spread_few_files
 
 COUNTS_SCHEMA = "ngram STRING, c0 BIGINT, c1 BIGINT"
 PARAMS_SCHEMA = "ngram STRING, param STRING, value BIGINT"
@@ -232,7 +232,8 @@ def resume_from_parameters(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def document_fold_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Lazy (ngram, c0, c1) over every three consecutive tokens of the documents."""
-    records = ngram_records_from_text(read_table(spark, tables_dir, "documents"))
+    documents = spread_few_files(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    records = ngram_records_from_text(documents)
     kept = kept_records(records, _stop_words(spark, tables_dir))
     return fold_counts(kept.withColumn("fold", fold_of(F.col("record_id"), seed)))
 

@@ -29,13 +29,14 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the checkpoint folder and return a frame reading it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return a frame reading it.
 
-    The checkpoint is reliable (written to the shared folder), so a lost
-    executor does not force the upstream scan and shuffle to run again, and
-    later jobs that size-check or reuse the result read it instead of
-    recomputing it.
+    Later jobs (size checks, reuse in several branches, recovery after a lost
+    executor) then read the written table instead of re-running the upstream
+    scan and shuffle, and the optimizer sees the table's real size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

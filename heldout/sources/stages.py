@@ -128,9 +128,7 @@ def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def write_total(spark: SparkSession, n: int, path: str) -> None:
     """Save a corpus total as a one-line text file in a new folder."""
-    spark.createDataFrame([(str(int(n)),)], "value STRING").coalesce(1).write.mode(
-        "errorifexists"
-    ).text(path)
+    spark.range(1).select(F.lit(str(int(n))).alias("value")).write.mode("errorifexists").text(path)
 
 
 def read_total(spark: SparkSession, path: str) -> DataFrame:

@@ -34,6 +34,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread_few_files(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it comes from fewer files than cores.
+
+    A table stored in a handful of files scans in a handful of tasks; when
+    each row then explodes into many (documents into n-grams), spreading the
+    rows first lets every core share the work. Tables of many files are
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw n-gram records as ``(key BIGINT, value STRING)``, one row per stored record."""
     return read_table(spark, tables_dir, "ngram_lines").select("key", "value")
