@@ -54,12 +54,14 @@ def parse_ngram_records(raw: DataFrame, id_cols=("shard", "key")) -> DataFrame:
     )
 
 
-def stop_word_list(stop_words: StopWords, limit: int = INLINE_STOP_WORDS_LIMIT) -> list[str] | None:
+def stop_word_list(stop_words: StopWords, limit: int | None = None) -> list[str] | None:
     """Distinct stop words as a sorted list, or None when there are more than ``limit``.
 
     Entries are used exactly as stored; only the bounded, distinct list ever
     reaches the driver.
     """
+    if limit is None:
+        limit = INLINE_STOP_WORDS_LIMIT
     if not isinstance(stop_words, DataFrame):
         return sorted({w for w in stop_words if w is not None})
     rows = (

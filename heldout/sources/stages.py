@@ -111,19 +111,19 @@ def write_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read stage part files back with a fixed schema, failing on any malformed line.
 
-    Quotes are data here: the CSV reader is told that there is no quote or
-    escape character, so n-grams starting with a double quote survive.
+    Lines are split on tabs directly (no CSV quoting), so quotes, edge spaces
+    and empty fields come back exactly. A line with the wrong number of
+    fields raises an error; so does a number that does not cast under ANSI
+    mode.
     """
-    return (
-        spark.read.schema(schema)
-        .options(sep=TAB, quote="\u0000", escape="\u0000", mode="FAILFAST", header=False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
-        .option("lineSep", "\n")
-        .csv(path)
+    fields = spark.createDataFrame([], schema).schema.fields
+    lines = spark.read.schema("value STRING").option("lineSep", "\n").text(path)
+    parts = F.split(F.col("value"), TAB, -1)
+    checked = F.when(F.size(parts) == len(fields), parts).otherwise(
+        F.raise_error(F.concat(F.lit("malformed stage line: "), F.col("value")))
     )
+    split = lines.select(checked.alias("_f"))
+    return split.select(*[F.get(F.col("_f"), i).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
 
 
 def write_total(spark: SparkSession, n: int, path: str) -> None:
