@@ -21,6 +21,7 @@ from heldout.operators.estimation import (
     pivot_parameters as pivot_long_parameters,
     unpivot_contributions as unpivot,
 )
+from heldout.operators.interpolation import interpolated_model
 from heldout.operators.ranking import split_prefix_word as split_ngram, top_k_continuations as top_k, with_prefix_word
 from heldout.plans.model import _raw, _stop_words, corpus_fold_counts
 from heldout.session import cut_lineage
@@ -191,6 +192,16 @@ def model_cross_entropy(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def interpolated_trigram_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interpolated next-word probabilities with weights fitted on the held-out fold.
+
+    Returns (prefix, word, ngram, probability, lambda1, lambda2, lambda3), one
+    row per distinct trigram (first three tokens) of the kept records.
+    """
+    records = _kept_ngram_records(spark, tables_dir)
+    return interpolated_model(records.withColumn("fold", fold_of(F.col("record_id"))))
+
+
 def top_k_continuations(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """(prefix, rank, word, ngram, probability): the ``k`` likeliest words after every prefix."""
     return top_k(corpus_probabilities(spark, tables_dir), k)
