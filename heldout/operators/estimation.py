@@ -121,11 +121,12 @@ def fit(counts: DataFrame, materialized: bool = False, broadcast_rows: int = BRO
     Unless ``materialized`` says the counts already come from saved files,
     they are written to the shared folder first, so the size check and the
     final join read them instead of re-running the count. The joint
-    histogram is small and is simply recomputed from the saved counts.
+    histogram is written too: it is tiny, and reading it spares the class
+    tables and the size check a scan of the counts each.
     """
     if not materialized:
         counts = cut_lineage(counts, "fold-counts")
-    hist = joint_histogram(counts)
+    hist = cut_lineage(joint_histogram(counts), "joint-histogram")
     row = hist.agg(
         F.count(F.lit(1)).alias("rows"),
         F.coalesce(F.sum((F.col("c0") + F.col("c1")) * F.col("k")), F.lit(0)).alias("n"),

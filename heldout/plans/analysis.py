@@ -45,6 +45,23 @@ def count_of_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_table(corpus_fold_counts(spark, tables_dir)).select("r", "nr0", "tr01", "nr1", "tr10")
 
 
+def adjusted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per frequency class r: its totals, the count deleted estimation assigns, and its ratio to r.
+
+    adjusted_count = (tr01 + tr10) / (nr0 + nr1) is what the model expects an
+    n-gram seen r times in each fold to occur in the other; discount =
+    adjusted_count / r (null for r = 0) shows how strongly rare n-grams are
+    discounted and unseen ones credited.
+    """
+    classes = count_of_counts(spark, tables_dir)
+    adjusted = (F.col("tr01") + F.col("tr10")).cast("double") / (F.col("nr0") + F.col("nr1")).cast("double")
+    return classes.select(
+        "r", "nr0", "nr1", "tr01", "tr10",
+        adjusted.alias("adjusted_count"),
+        F.when(F.col("r") > 0, adjusted / F.col("r")).alias("discount"),
+    )
+
+
 def unpivot_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(ngram, param, r, contribution), four rows per distinct n-gram of the saved counts."""
     return unpivot(_saved_counts(spark, tables_dir))

@@ -84,6 +84,11 @@ SELECT coalesce(r0.r, r1.r) AS r, coalesce(nr0, 0)::BIGINT AS nr0, coalesce(tr01
        coalesce(nr1, 0)::BIGINT AS nr1, coalesce(tr10, 0)::BIGINT AS tr10
 FROM r0 FULL JOIN r1 ON r0.r = r1.r"""
 
+ADJUSTED_COUNTS = f"""
+SELECT r, nr0, nr1, tr01, tr10, (tr01 + tr10)::DOUBLE / (nr0 + nr1)::DOUBLE AS adjusted_count,
+       CASE WHEN r > 0 THEN (tr01 + tr10)::DOUBLE / (nr0 + nr1)::DOUBLE / r END AS discount
+FROM ({COUNT_OF_COUNTS})"""
+
 # Saved fold-count lines: valid when fields 2 and 3 are digit runs fitting BIGINT.
 _SAVED_FIELDS = f"""
 parsed AS (
@@ -516,6 +521,7 @@ def all_reference_sql() -> dict[str, str]:
         "stage_tsv_roundtrip": FOLD_COUNTS,
         "corpus_total": CORPUS_TOTAL,
         "count_of_counts": COUNT_OF_COUNTS,
+        "adjusted_counts": ADJUSTED_COUNTS,
         "class_parameters_step": CLASS_PARAMETERS_STEP,
         "probability_step": PROBABILITY_STEP,
         "sort_report_step": SORT_REPORT_STEP,

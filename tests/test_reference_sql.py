@@ -21,6 +21,7 @@ QUERIES = {
     "stage_tsv_roundtrip": model.stage_tsv_roundtrip,
     "trigram_model_from_documents": model.trigram_model_from_documents,
     "count_of_counts": analysis.count_of_counts,
+    "adjusted_counts": analysis.adjusted_counts,
     "unpivot_contributions": analysis.unpivot_contributions,
     "wide_parameters": analysis.wide_parameters,
     "pivot_parameters": analysis.pivot_parameters,
