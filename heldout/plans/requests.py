@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from heldout.functions.text import first_tokens, format_12
 from heldout.operators.ranking import (
     DEFAULT_K,
+    rank_all_within_prefix,
     rank_within_prefix,
     with_position,
     with_prefix_word,
@@ -21,6 +22,10 @@ from heldout.plans.analysis import corpus_probabilities
 from heldout.plans.model import corpus_fold_counts
 from heldout.sources.tables import read_table
 
+# Up to this many ranks per prefix, a window with a per-task limit ranks the
+# continuations; beyond it every continuation is ranked through a global sort.
+WINDOW_RANK_LIMIT = 1_000
+
 REASON_NULL_PREFIX = "null_prefix"
 REASON_NO_K = "no_k"
 REASON_UNSEEN_PREFIX = "unseen_prefix"
@@ -42,15 +47,18 @@ def answer_requests(requests: DataFrame, probabilities: DataFrame) -> DataFrame:
     """Join requests to the ranked continuations of their prefix, up to each request's ``wanted``.
 
     Ranks are only needed up to the largest ``wanted`` of any request, a
-    scalar read from the requests; the ranking keeps that many rows per
-    prefix in each task before shuffling.
+    scalar read from the requests. Up to ``WINDOW_RANK_LIMIT`` the ranking
+    keeps that many rows per prefix in each task before shuffling; beyond it
+    every continuation is ranked through a range-partitioned sort, so no
+    prefix is gathered in one task.
     """
     largest = requests.agg(F.max("wanted")).first()[0]
-    if largest is None or largest <= 0:
-        ranked_limit = 0
+    ranked_limit = max(int(largest or 0), 0)
+    continuations = with_prefix_word(probabilities.select("ngram", "probability"))
+    if ranked_limit <= WINDOW_RANK_LIMIT:
+        ranked = rank_within_prefix(continuations, ranked_limit)
     else:
-        ranked_limit = int(largest)
-    ranked = rank_within_prefix(with_prefix_word(probabilities.select("ngram", "probability")), ranked_limit)
+        ranked = rank_all_within_prefix(continuations)
     asked = requests.where(F.col("prefix").isNotNull() & (F.col("wanted") > 0)).select(
         "request_id", "prefix", "wanted"
     )

@@ -148,3 +148,25 @@ def test_model_job_refuses_an_existing_folder(spark, scratch):
     model_jobs.fold_counts_step(spark, tables, out_dir=scratch + "/out")
     with pytest.raises(Exception):
         model_jobs.fold_counts_step(spark, tables, out_dir=scratch + "/out")
+
+
+def test_full_ranking_equals_window_ranking(spark):
+    counts = spark.createDataFrame(COUNTS, "ngram STRING, c0 BIGINT, c1 BIGINT")
+    from heldout.operators.ranking import rank_all_within_prefix, rank_within_prefix, with_prefix_word
+
+    p = with_prefix_word(fit(counts).probabilities().select("ngram", "probability"))
+    by_window = sorted((r.prefix, r.rank, r.ngram) for r in rank_within_prefix(p).collect())
+    by_sort = sorted((r.prefix, r.rank, r.ngram) for r in rank_all_within_prefix(p).collect())
+    assert by_window == by_sort
+
+
+def test_huge_k_uses_the_full_ranking(spark, monkeypatch):
+    from heldout.plans import requests as request_jobs
+
+    counts = spark.createDataFrame(COUNTS, "ngram STRING, c0 BIGINT, c1 BIGINT")
+    probabilities = fit(counts).probabilities()
+    asked = spark.createDataFrame([(1, "red fox", 2), (2, "old dog", 10)], "request_id BIGINT, prefix STRING, wanted INT")
+    expected = sorted(tuple(r) for r in request_jobs.answer_requests(asked, probabilities).collect())
+    monkeypatch.setattr(request_jobs, "WINDOW_RANK_LIMIT", 1)
+    assert sorted(tuple(r) for r in request_jobs.answer_requests(asked, probabilities).collect()) == expected
+    assert len(expected) == 4
