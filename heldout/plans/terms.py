@@ -9,7 +9,7 @@ from heldout.operators.terms import count_terms, document_lines, explode_fields,
 from heldout.plans.requests import utc_date
 from heldout.session import cut_lineage, fresh_folder
 from heldout.sources.stages import write_tsv
-from heldout.sources.tables import read_table
+from heldout.sources.tables import read_table, read_text_lines
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +28,14 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return counts
 
 
+def word_count_text_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """(term, n) over plain comma-separated text files, written as ``TERM TAB n`` into a new folder."""
+    out = out_dir or fresh_folder(spark, "word-count")
+    counts = cut_lineage(count_terms(normalized_terms(read_text_lines(spark, path))))
+    write_tsv(counts, f"{out}/term_counts", ["term", "n"])
+    return counts
+
+
 def document_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(doc_id, line_no, value): document text as plain lines."""
     return document_lines(read_table(spark, tables_dir, "documents"))

@@ -7,6 +7,7 @@ folder; ``tables_dir`` is that folder and may be any URI Spark can open.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Fixed schemas of every table the jobs read. Columns not listed are never read.
 SCHEMAS = {
@@ -64,3 +65,16 @@ def read_sequence_file_records(spark: SparkSession, path: str) -> DataFrame:
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
     return spark.createDataFrame(rdd, RAW_RECORD_SCHEMA)
+
+
+def read_text_lines(spark: SparkSession, path: str, id_col: str = "line_id") -> DataFrame:
+    """Plain text files as (line_id, value), one row per line (newline-separated).
+
+    ``line_id`` is the file name and line number, so it is stable across
+    runs and partitionings.
+    """
+    lines = spark.read.schema("value STRING").option("lineSep", "\n").text(path)
+    return lines.select(
+        F.concat_ws(":", F.col("_metadata.file_name"), F.monotonically_increasing_id().cast("string")).alias(id_col),
+        "value",
+    )

@@ -51,3 +51,15 @@ def test_keyed_table_merge_is_idempotent_and_order_free(spark, scratch):
     replay = merge_into_keyed_table(spark, f"{scratch}/t3", df, ["shard", "key"], "written_at", version=0)
     replayed = merge_into_keyed_table(spark, f"{scratch}/t3", df, ["shard", "key"], "written_at", version=0)
     assert sorted(replay.collect()) == sorted(replayed.collect())
+
+
+def test_word_count_over_text_files(spark, scratch):
+    from heldout.plans.terms import word_count_text_files
+
+    # Invented catalogue lines, written as two plain text files.
+    with open(f"{scratch}/a.txt", "w", encoding="utf-8") as f:
+        f.write("bus, Car ,bus\nred car,,BUS,,\n")
+    with open(f"{scratch}/b.txt", "w", encoding="utf-8") as f:
+        f.write(",,,\n\n\tcar\t,straße\n")
+    got = {r.term: r.n for r in word_count_text_files(spark, f"{scratch}/*.txt", out_dir=f"{scratch}/out").collect()}
+    assert got == {"BUS": 3, "CAR": 2, "": 2, "RED CAR": 1, "STRASSE": 1}
