@@ -117,7 +117,8 @@ def model_consistency_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _kept_ngram_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kept_ngram_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(record_id, ngram) of every kept raw record."""
     return kept_records(parse_ngram_records(_raw(spark, tables_dir)), _stop_words(spark, tables_dir))
 
 
@@ -142,7 +143,7 @@ def fold_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ngram_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(ngram, c): kept records of each distinct kept n-gram, folds ignored."""
-    return _kept_ngram_records(spark, tables_dir).groupBy("ngram").agg(F.count(F.lit(1)).alias("c"))
+    return kept_ngram_records(spark, tables_dir).groupBy("ngram").agg(F.count(F.lit(1)).alias("c"))
 
 
 def frequency_spectrum(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def seed_stability(spark: SparkSession, tables_dir: str, seeds: list[int] = SEED
     All seeds are counted in one scan and one shuffle; each seed then gets
     its own (small, size-checked) class tables.
     """
-    records = _kept_ngram_records(spark, tables_dir)
+    records = kept_ngram_records(spark, tables_dir)
     folds = [fold_of(F.col("record_id"), s).alias(f"f{s}") for s in seeds]
     aggs = []
     for s in seeds:
@@ -215,7 +216,7 @@ def interpolated_trigram_model(spark: SparkSession, tables_dir: str) -> DataFram
     Returns (prefix, word, ngram, probability, lambda1, lambda2, lambda3), one
     row per distinct trigram (first three tokens) of the kept records.
     """
-    records = _kept_ngram_records(spark, tables_dir)
+    records = kept_ngram_records(spark, tables_dir)
     return interpolated_model(records.withColumn("fold", fold_of(F.col("record_id"))))
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.functions.text import long_ngram_tokens, md5_bucket, only_tabs, token_count
+from heldout.functions.text import long_ngram_tokens, md5_bucket
 from heldout.operators.corpus import (
-    MIN_TOKENS,
     REASON_NO_FIELDS,
     REASON_STOP_WORD,
     REASON_TOO_FEW_TOKENS,
@@ -20,7 +19,6 @@ from heldout.operators.corpus import (
     parse_ngram_records as parse_records,
     stop_word_list,
 )
-from heldout.operators.estimation import fold_counts
 from heldout.operators.tables import merge_into_keyed_table
 from heldout.plans.model import COUNTS_SCHEMA, _raw, _stop_words, corpus_fold_counts, read_tsv
 from heldout.session import fresh_folder

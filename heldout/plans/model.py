@@ -96,15 +96,28 @@ def _write_report(report: DataFrame, path: str, single_file: bool) -> None:
         write_ordered_parts(report, path, report_line(report))
 
 
+def model_job(raw: DataFrame, stop_words, out_dir: str | None = None, seed: int = DEFAULT_SEED,
+              single_file: bool = True) -> DataFrame:
+    """The whole model over any raw records frame with ``shard``, ``key`` and ``value``.
+
+    ``stop_words`` is a frame with a ``word`` column or a list of words.
+    Saves fold counts, the total, long parameters, probabilities and the
+    report under ``out_dir`` (a fresh shared folder by default) and returns
+    (ngram, report_ngram, probability, probability_text, position).
+    """
+    spark = raw.sparkSession
+    out = out_dir or fresh_folder(spark, "trigram-model")
+    counts = _save_counts(spark, fold_counts(folded_records(raw, stop_words, seed)), out)
+    return _estimate_and_report(spark, counts, out, single_file)
+
+
 def trigram_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                   seed: int = DEFAULT_SEED, single_file: bool = True) -> DataFrame:
     """Raw n-gram records to the ranked next-word report, saving every stage.
 
     Returns (ngram, report_ngram, probability, probability_text, position).
     """
-    out = out_dir or fresh_folder(spark, "trigram-model")
-    counts = _save_counts(spark, corpus_fold_counts(spark, tables_dir, seed), out)
-    return _estimate_and_report(spark, counts, out, single_file)
+    return model_job(_raw(spark, tables_dir), _stop_words(spark, tables_dir), out_dir, seed, single_file)
 
 
 def fold_counts_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

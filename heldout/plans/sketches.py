@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.operators.ranking import with_prefix_word
-from heldout.plans.analysis import _kept_ngram_records, ngram_occurrences
+from heldout.plans.analysis import kept_ngram_records, ngram_occurrences
 from heldout.plans.terms import _terms
 
 # HyperLogLog++ relative standard deviation; 1% keeps a 5% error bound at five sigmas.
@@ -27,7 +27,7 @@ TRACKED_WORDS_PER_PREFIX = 1_000
 
 def approx_distinct_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(n_distinct_estimate): HyperLogLog estimate of the distinct kept n-grams."""
-    kept = _kept_ngram_records(spark, tables_dir)
+    kept = kept_ngram_records(spark, tables_dir)
     return kept.agg(F.approx_count_distinct("ngram", DISTINCT_RSD).cast("double").alias("n_distinct_estimate"))
 
 
@@ -57,7 +57,7 @@ def approx_heavy_ngrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounded candidate set that contains every heavy n-gram; one more pass
     counts the candidates exactly, so the estimates carry no error.
     """
-    kept = _kept_ngram_records(spark, tables_dir).select("ngram")
+    kept = kept_ngram_records(spark, tables_dir).select("ngram")
     candidates = kept.freqItems(["ngram"], CANDIDATE_SUPPORT).select(F.explode("ngram_freqItems").alias("ngram"))
     n = kept.count()
     # At most 1 / CANDIDATE_SUPPORT candidates: a bounded broadcast.
@@ -74,7 +74,7 @@ def approx_top_continuations(spark: SparkSession, tables_dir: str, k: int = TOP_
     merged across tasks, so a prefix with a large share of the corpus is
     never gathered in one place.
     """
-    kept = with_prefix_word(_kept_ngram_records(spark, tables_dir))
+    kept = with_prefix_word(kept_ngram_records(spark, tables_dir))
     tops = kept.groupBy("prefix").agg(
         F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS_PER_PREFIX})").alias("top")
     )

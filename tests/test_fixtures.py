@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 
 from heldout.operators import corpus as C
 from heldout.operators.estimation import class_table, fit, pivot_parameters
-from heldout.operators.ranking import ranked_report, report_line, top_k_continuations
+from heldout.operators.ranking import (
+    rank_all_within_prefix,
+    rank_within_prefix,
+    ranked_report,
+    report_line,
+    top_k_continuations,
+    with_prefix_word,
+)
 from heldout.plans import corpus as corpus_jobs
 from heldout.plans import model as model_jobs
+from heldout.plans import requests as request_jobs
 from heldout.plans import terms as term_jobs
 from heldout.sources.stages import write_single_ordered_file
 from tests.tables import T0, raw_lines, write_tables
@@ -152,8 +160,6 @@ def test_model_job_refuses_an_existing_folder(spark, scratch):
 
 def test_full_ranking_equals_window_ranking(spark):
     counts = spark.createDataFrame(COUNTS, "ngram STRING, c0 BIGINT, c1 BIGINT")
-    from heldout.operators.ranking import rank_all_within_prefix, rank_within_prefix, with_prefix_word
-
     p = with_prefix_word(fit(counts).probabilities().select("ngram", "probability"))
     by_window = sorted((r.prefix, r.rank, r.ngram) for r in rank_within_prefix(p).collect())
     by_sort = sorted((r.prefix, r.rank, r.ngram) for r in rank_all_within_prefix(p).collect())
@@ -161,8 +167,6 @@ def test_full_ranking_equals_window_ranking(spark):
 
 
 def test_huge_k_uses_the_full_ranking(spark, monkeypatch):
-    from heldout.plans import requests as request_jobs
-
     counts = spark.createDataFrame(COUNTS, "ngram STRING, c0 BIGINT, c1 BIGINT")
     probabilities = fit(counts).probabilities()
     asked = spark.createDataFrame([(1, "red fox", 2), (2, "old dog", 10)], "request_id BIGINT, prefix STRING, wanted INT")

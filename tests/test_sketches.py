@@ -50,7 +50,7 @@ def test_count_quantiles_rank_bounds(spark, tables_dir):
 def test_top_continuations_sketch_matches_exact_counts_when_small(spark, tables_dir):
     got = sketches.approx_top_continuations(spark, tables_dir)
     assert got.where(F.col("rank") > 5).count() == 0
-    kept = analysis._kept_ngram_records(spark, tables_dir)
+    kept = analysis.kept_ngram_records(spark, tables_dir)
     exact = {(r.prefix, r.word): r.n for r in kept.select(
         F.substring_index("ngram", " ", 2).alias("prefix"),
         F.substring_index(F.substring_index("ngram", " ", 3), " ", -1).alias("word"),
