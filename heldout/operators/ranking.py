@@ -108,17 +108,26 @@ def ranked_report(probabilities: DataFrame) -> DataFrame:
     """(ngram, report_ngram, probability, probability_text, position) in report order.
 
     ``report_ngram`` is the first three tokens; longer n-grams keep their own
-    row, so a report line can repeat.
+    row, so a report line can repeat. Only (ngram, probability) travel
+    through the sort; the prefix is a sort expression and the printed
+    columns are derived after it.
     """
-    rows = probabilities.select(
+    rows = probabilities.select("ngram", "probability")
+    order = report_order_of(first_tokens(F.col("ngram"), 2), "probability", "ngram")
+    positioned = with_position(rows, order)
+    return positioned.select(
         "ngram",
         first_tokens(F.col("ngram"), 3).alias("report_ngram"),
-        first_tokens(F.col("ngram"), 2).alias("_prefix"),
         "probability",
         format_12(F.col("probability")).alias("probability_text"),
+        "position",
     )
-    positioned = with_position(rows, report_order("_prefix", "probability", "ngram"))
-    return positioned.select("ngram", "report_ngram", "probability", "probability_text", "position")
+
+
+def report_order_of(prefix: Column, probability: str, tiebreak) -> list[Column]:
+    """Report order with the prefix given as an expression."""
+    tie = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
+    return [prefix.asc(), F.col(probability).desc(), tie.asc()]
 
 
 def report_line(df: DataFrame) -> Column:

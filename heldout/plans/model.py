@@ -30,7 +30,7 @@ from heldout.operators.estimation import (
     fold_counts,
     pivot_parameters,
 )
-from heldout.operators.ranking import ranked_report, report_line, report_order, with_position
+from heldout.operators.ranking import ranked_report, report_line, report_order_of, with_position
 from heldout.session import cut_lineage, fresh_folder
 from heldout.sources.stages import (
     parse_count_lines,
@@ -203,13 +203,9 @@ def sort_report_step(spark: SparkSession, tables_dir: str, out_dir: str | None =
     long_enough = F.coalesce(F.size(space_tokens(F.col("ngram"))) >= MIN_TOKENS, F.lit(False))
     parsed = parsed.withColumn("valid", F.col("valid") & long_enough)
     write_quarantine(parsed, f"{out}/quarantine/probability_lines")
-    rows = parsed.where("valid").select(
-        first_tokens(F.col("ngram"), 3).alias("report_ngram"),
-        first_tokens(F.col("ngram"), 2).alias("_prefix"),
-        "probability",
-        format_12(F.col("probability")).alias("probability_text"),
-    )
-    report = with_position(rows, report_order("_prefix", "probability", "report_ngram"))
+    rows = parsed.where("valid").select(first_tokens(F.col("ngram"), 3).alias("report_ngram"), "probability")
+    order = report_order_of(first_tokens(F.col("report_ngram"), 2), "probability", "report_ngram")
+    report = with_position(rows, order).withColumn("probability_text", format_12(F.col("probability")))
     _write_report(report, f"{out}/report", single_file)
     return report.select("report_ngram", "probability", "probability_text", "position")
 
