@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 
 from heldout.plans import corpus, model, requests, terms
 from heldout.streaming import jobs
+from tests.helpers import assert_same_rows
 
 
 def _split_table(src: str, dest_dir: str, parts: int, start: int = 0, stop: int | None = None) -> None:
@@ -67,3 +68,29 @@ def test_upsert_raw_records_stream(spark, data_root, scratch):
     tables = _stream_tables(data_root, scratch, "ngram_lines", 3, None)
     streamed = jobs.streaming_upsert_raw_records(spark, tables, max_files_per_trigger=1)
     assert _rows(streamed) == _rows(corpus.upsert_raw_records(spark, tables, target=os.path.join(scratch, "keyed")))
+
+
+def test_hourly_ingest_and_request_rate_streams(spark, data_root, scratch):
+    tables = _stream_tables(data_root, scratch, "ngram_lines", 3, None)
+    _split_table(os.path.join(data_root, "sf0.001", "prefix_requests.parquet"),
+                 os.path.join(scratch, "req_tables", "prefix_requests.parquet"), 3)
+    hourly_sql = """
+    WITH t AS (
+      SELECT written_at, split_part(value, chr(9), 1) AS ngram,
+             (length(value) > 0 AND rtrim(value, chr(9)) = '') AS no_fields FROM ngram_lines
+    ), k AS (
+      SELECT written_at, NOT no_fields AND len(string_split(rtrim(ngram, ' '), ' ')) >= 3
+             AND NOT list_has_any(string_split(rtrim(ngram, ' '), ' '), (SELECT list(word) FROM stop_words)) AS kept
+      FROM t
+    )
+    SELECT timezone('UTC', time_bucket(INTERVAL 1 HOUR, written_at)) AS window_start,
+           count(*)::BIGINT AS n_records, count(*) FILTER (WHERE kept)::BIGINT AS n_kept
+    FROM k GROUP BY 1"""
+    assert_same_rows(jobs.streaming_hourly_ingest(spark, tables, max_files_per_trigger=1), tables, hourly_sql)
+    rate_sql = """
+    WITH r AS (SELECT DISTINCT ON (request_id) * FROM prefix_requests ORDER BY request_id)
+    SELECT timezone('UTC', time_bucket(INTERVAL 10 MINUTE, requested_at)) AS window_start, client,
+           count(*)::BIGINT AS n_requests, count(*) FILTER (WHERE prefix IS NULL)::BIGINT AS n_null_prefix
+    FROM r GROUP BY ALL"""
+    req_tables = os.path.join(scratch, "req_tables")
+    assert_same_rows(jobs.streaming_request_rate(spark, req_tables, max_files_per_trigger=1), req_tables, rate_sql)
