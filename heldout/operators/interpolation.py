@@ -67,10 +67,16 @@ def with_estimates(trigrams: DataFrame, tables: tuple[DataFrame, DataFrame, Data
 
 
 def heldout_table(estimation: DataFrame, heldout: DataFrame) -> DataFrame:
-    """Held-out trigram counts with the estimation fold's three probabilities: (n, p1, p2, p3)."""
+    """Held-out occurrences per distinct triple of estimation-fold probabilities: (n, p1, p2, p3).
+
+    The EM update depends on a trigram only through its three probabilities,
+    so trigrams sharing them are summed into one row; every iteration then
+    reads this smaller table and the fitted weights are unchanged.
+    """
     counts = heldout.groupBy("w1", "w2", "w3").agg(F.count(F.lit(1)).alias("n"))
     joined = with_estimates(counts, level_tables(estimation))
-    return joined.where(F.col("p1") + F.col("p2") + F.col("p3") > 0).select("n", "p1", "p2", "p3")
+    informative = joined.where(F.col("p1") + F.col("p2") + F.col("p3") > 0)
+    return informative.groupBy("p1", "p2", "p3").agg(F.sum("n").alias("n")).select("n", "p1", "p2", "p3")
 
 
 def fit_weights(table: DataFrame, iterations: int = ITERATIONS, tolerance: float = TOLERANCE) -> tuple[float, float, float]:

@@ -1,44 +1,70 @@
-"""Keyed tables stored as Parquet snapshots, merged idempotently.
-
-Without a transactional table format, a keyed table is a folder of
-numbered snapshots ``v=<n>``; the newest complete snapshot (one with a
-``_SUCCESS`` marker) is the table. A merge reads it, combines it with the new
-rows, keeps one row per key (the latest by the order column) and writes the
-next snapshot. Merging rows that are already in the table therefore leaves
-its content unchanged, and merging batches in any order gives the same table.
+"""Keyed tables and batch logs stored as write-once Parquet folders.
+
+Without a transactional table format, every write goes to a new
+``attempt=<time>-<id>`` folder and is complete once Spark's ``_SUCCESS``
+marker is there; readers take the newest complete attempt. Nothing is ever
+overwritten or deleted, so a crashed or repeated write cannot damage what an
+earlier run produced.
+
+A keyed table is a sequence of snapshots ``v=<n>``: a merge reads the newest
+one, combines it with the new rows, keeps one row per key (the latest by an
+order column) and writes the next snapshot. A batch log holds one folder per
+micro-batch ``batch=<id>``; a replayed batch writes a new attempt with the
+same content.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """(Hadoop FileSystem, Path, JVM) for ``path``, through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _new_attempt(folder: str) -> str:
+    return f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _complete_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
+    """For each ``prefix=<name>`` child of ``folder``, the path of its newest complete attempt."""
+    fs, root, jvm = file_system(spark, folder)
+    if not fs.exists(root):
+        return {}
+    found = {}
+    for child in fs.listStatus(root):
+        name = child.getPath().getName()
+        if not (child.isDirectory() and name.startswith(prefix + "=")):
+            continue
+        attempts = sorted(
+            a.getPath().getName() for a in fs.listStatus(child.getPath())
+            if a.getPath().getName().startswith("attempt=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            found[name[len(prefix) + 1:]] = f"{folder}/{name}/{attempts[-1]}"
+    return found
+
+
 def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
     """Numbers of the complete snapshots under ``path``, ascending."""
-    fs, root, jvm = _fs(spark, path)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+    return sorted(int(v) for v in _complete_attempts(spark, path, "v"))
 
 
 def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete snapshot, or an empty frame of ``schema`` when there is none."""
-    versions = snapshot_versions(spark, path)
-    if not versions:
+    snapshots = _complete_attempts(spark, path, "v")
+    if not snapshots:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{path}/v={versions[-1]}")
+    newest = max(snapshots, key=int)
+    return spark.read.schema(schema).parquet(snapshots[newest])
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
@@ -50,9 +76,9 @@ def latest_per_key(rows: DataFrame, keys: list[str], order_col: str) -> DataFram
     """
     others = [c for c in rows.columns if c not in keys and c != order_col]
     best = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *others]]).select(
-        *rows.columns
-    )
+    return rows.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in [order_col, *others]]
+    ).select(*rows.columns)
 
 
 def merge_into_keyed_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], order_col: str,
@@ -60,34 +86,37 @@ def merge_into_keyed_table(spark: SparkSession, path: str, rows: DataFrame, keys
     """Merge ``rows`` into the keyed table at ``path`` and return the new snapshot.
 
     ``version`` names the snapshot to write (for example a stream's batch
-    id); when that snapshot already exists the merge was done before and is
-    not repeated.
+    id); when a complete snapshot of that number exists the merge was done
+    before and is not repeated.
     """
-    versions = snapshot_versions(spark, path)
+    snapshots = _complete_attempts(spark, path, "v")
     schema = rows.schema
-    if version is not None and version in versions:
-        return spark.read.schema(schema).parquet(f"{path}/v={version}")
-    base = [v for v in versions if version is None or v < version]
+    if version is not None and str(version) in snapshots:
+        return spark.read.schema(schema).parquet(snapshots[str(version)])
+    base = [int(v) for v in snapshots if version is None or int(v) < version]
     merged = rows
     if base:
-        merged = spark.read.schema(schema).parquet(f"{path}/v={base[-1]}").unionByName(rows)
-    target_version = version if version is not None else (versions[-1] + 1 if versions else 0)
-    out = f"{path}/v={target_version}"
-    latest_per_key(merged, keys, order_col).write.mode("overwrite").parquet(out)
+        merged = spark.read.schema(schema).parquet(snapshots[str(max(base))]).unionByName(rows)
+    if version is None:
+        version = max((int(v) for v in snapshots), default=-1) + 1
+    out = _new_attempt(f"{path}/v={version}")
+    latest_per_key(merged, keys, order_col).write.parquet(out)
     return spark.read.schema(schema).parquet(out)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to ``path/batch=<id>``; a replayed batch overwrites its own folder."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Write one micro-batch's rows as a new attempt of ``path/batch=<id>``."""
+    df.write.parquet(_new_attempt(f"{path}/batch={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All written batches with their ``batch`` number, or an empty frame of ``schema`` plus ``batch``."""
-    fs, root, _ = _fs(spark, path)
-    if not fs.exists(root):
+    """Every batch's newest complete attempt, with its ``batch`` number."""
+    attempts = _complete_attempts(spark, path, "batch")
+    if not attempts:
         return spark.createDataFrame([], f"{schema}, batch INT")
-    return spark.read.schema(f"{schema}, batch INT").parquet(path)
+    rows = spark.read.schema(schema).parquet(*attempts.values())
+    batch = F.regexp_extract(F.col("_metadata.file_path"), r"/batch=([0-9]+)/", 1).cast("int")
+    return rows.withColumn("batch", batch)
 
 
 def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:

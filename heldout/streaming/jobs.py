@@ -21,7 +21,7 @@ from heldout.operators.corpus import annotate_records, folded_records
 from heldout.operators.estimation import fold_counts
 from heldout.operators.ranking import rank_all_within_prefix, with_prefix_word
 from heldout.operators.tables import (
-    _fs,
+    file_system,
     latest_rows,
     merge_into_keyed_table,
     read_batches,
@@ -37,7 +37,7 @@ from heldout.sources.tables import SCHEMAS, read_table, table_path
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table as a file stream with its fixed schema; new files in its folder are new rows."""
     path = table_path(tables_dir, name)
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     if not fs.getFileStatus(p).isDirectory():
         # A table stored as one file: a one-file glob streams it.
         path = path[:-1] + "[" + path[-1] + "]"
@@ -157,7 +157,7 @@ def streaming_next_word_answers(spark: SparkSession, tables_dir: str, out_dir: s
     table.
     """
     out = out_dir or fresh_folder(spark, "streaming-next-word")
-    fs, model_path, _ = _fs(spark, f"{out}/model")
+    fs, model_path, _ = file_system(spark, f"{out}/model")
     if not fs.exists(model_path):
         ranked = rank_all_within_prefix(with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability")))
         ranked.select("prefix", "rank", "word", "ngram", "probability").write.parquet(f"{out}/model")
