@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
+from heldout.__main__ import main
+from heldout.plans import model
+
 from heldout.operators.tables import merge_into_keyed_table, read_keyed_table
 from heldout.plans.terms import word_count_text_files
 from heldout.sources.stages import read_total, read_tsv, write_total, write_tsv
@@ -62,3 +67,19 @@ def test_word_count_over_text_files(spark, scratch):
         f.write(",,,\n\n\tcar\t,straße\n")
     got = {r.term: r.n for r in word_count_text_files(spark, f"{scratch}/*.txt", out_dir=f"{scratch}/out").collect()}
     assert got == {"BUS": 3, "CAR": 2, "": 2, "RED CAR": 1, "STRASSE": 1}
+
+
+def test_ordered_part_files_concatenate_to_the_report(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    report = model.trigram_model(spark, tables, out_dir=f"{scratch}/run", single_file=False)
+    parts = sorted(p for p in os.listdir(f"{scratch}/run/report") if p.startswith("part-"))
+    lines = []
+    for p in parts:
+        with open(f"{scratch}/run/report/{p}", encoding="utf-8") as f:
+            lines += f.read().splitlines()
+    assert lines == [f"{r.report_ngram}\t{r.probability_text}" for r in report.orderBy("position").collect()]
+
+
+def test_command_line_runs_a_job(spark, data_root, scratch):
+    assert main(["word_count", os.path.join(data_root, "sf0.001"), f"{scratch}/wc"]) == 0
+    assert any(p.startswith("part-") for p in os.listdir(f"{scratch}/wc/term_counts"))
