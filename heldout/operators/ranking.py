@@ -72,7 +72,9 @@ def rank_within_prefix(df: DataFrame, limit: int | None = None, rank: str = "ran
 
     With a ``limit``, Spark keeps at most ``limit`` rows per prefix in each
     map task before the shuffle, so a prefix holding a large share of all
-    n-grams sends only ``limit`` rows per task to its reducer.
+    n-grams sends only ``limit`` rows per task to its reducer. Without one,
+    each prefix is ranked in a single task; use ``rank_all_within_prefix``
+    to rank without a limit at scale.
     """
     w = Window.partitionBy("prefix").orderBy(F.col("probability").desc(), F.col("ngram").asc())
     ranked = df.withColumn(rank, F.row_number().over(w))
