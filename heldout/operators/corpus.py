@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.functions.text import (
@@ -161,7 +161,45 @@ def folded_records(raw: DataFrame, stop_words: StopWords, seed: int = DEFAULT_SE
     return assign_folds(kept_records(parse_ngram_records(raw), stop_words), seed)
 
 
-def ngram_records_from_text(documents: DataFrame, n: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+# Texts longer than this many characters are split into blocks of token
+# positions, so one very large document is spread over many tasks.
+LONG_TEXT_CHARS = 1_000_000
+TOKEN_BLOCK = 100_000
+
+
+def _records_by_pattern(docs: DataFrame, n: int) -> DataFrame:
+    """Records of whitespace-normalised texts: one look-ahead match per token start."""
+    window = " ".join(["[^ ]+"] * n)
+    grams = F.regexp_extract_all(F.col("_text"), F.lit(f"(?<![^ ])(?=({window}))"), 1)
+    return docs.select("_doc", F.posexplode(grams).alias("_pos", "ngram"))
+
+
+def _records_by_blocks(docs: DataFrame, n: int) -> DataFrame:
+    """Records of very long texts, built per block of ``TOKEN_BLOCK`` token positions.
+
+    Each token goes to its block, and the first ``n - 1`` tokens of a block
+    also go to the previous one, so every n-gram lies inside one block. A
+    block is a window of bounded size, ordered by position.
+    """
+    tokens = docs.select("_doc", F.posexplode(F.split(F.col("_text"), " ", -1)).alias("_pos", "_tok"))
+    block = F.floor(F.col("_pos") / TOKEN_BLOCK)
+    own = tokens.withColumn("_block", block)
+    carried = tokens.where(((F.col("_pos") % TOKEN_BLOCK) < n - 1) & (F.col("_pos") >= TOKEN_BLOCK)).withColumn(
+        "_block", block - 1
+    )
+    w = Window.partitionBy("_doc", "_block").orderBy("_pos")
+    following = [F.lead("_tok", k).over(w) for k in range(1, n)]
+    grams = own.unionByName(carried).select(
+        "_doc", "_pos", "_block", F.concat_ws(" ", F.col("_tok"), *following).alias("ngram"),
+        following[-1].isNotNull().alias("_complete"),
+    )
+    return grams.where(F.col("_complete") & (F.floor(F.col("_pos") / TOKEN_BLOCK) == F.col("_block"))).select(
+        "_doc", "_pos", "ngram"
+    )
+
+
+def ngram_records_from_text(documents: DataFrame, n: int = 3, id_col: str = "doc_id", text_col: str = "text",
+                            split_long_texts: bool = False) -> DataFrame:
     """One record per ``n`` consecutive tokens of each document.
 
     Tokens are maximal runs of characters other than space, tab, carriage
@@ -169,16 +207,30 @@ def ngram_records_from_text(documents: DataFrame, n: int = 3, id_col: str = "doc
     ``doc_id:p`` for the record starting at token ``p``. White space is first
     collapsed to single spaces; one regular expression then captures, at
     every token start, the ``n`` tokens from there. This is a narrow per-row
-    step: documents are never regrouped.
+    step, so a document's records are made in the task that reads it.
+
+    With ``split_long_texts``, texts longer than ``LONG_TEXT_CHARS`` are
+    instead cut into blocks of token positions spread over tasks, for
+    corpora where single documents are very large; this reads the documents
+    in two branches, so it is off by default.
     """
-    text = F.btrim(F.regexp_replace(F.col(text_col), "[ \\t\\r\\n]+", " "), F.lit(" "))
-    window = " ".join(["[^ ]+"] * n)
-    grams = F.regexp_extract_all(text, F.lit(f"(?<![^ ])(?=({window}))"), 1)
-    return (
-        documents.where(F.col(text_col).isNotNull())
-        .select(F.col(id_col).alias("_doc"), F.posexplode(grams).alias("_pos", "ngram"))
-        .select(
+    def normalized(rows: DataFrame) -> DataFrame:
+        text = F.btrim(F.regexp_replace(F.col(text_col), "[ \\t\\r\\n]+", " "), F.lit(" "))
+        return rows.select(F.col(id_col).alias("_doc"), text.alias("_text"))
+
+    present = documents.where(F.col(text_col).isNotNull())
+    if not split_long_texts:
+        records = _records_by_pattern(normalized(present), n)
+        return records.select(
             F.concat_ws(":", F.col("_doc").cast("string"), F.col("_pos").cast("string")).alias("record_id"),
             "ngram",
         )
+    long_text = F.length(text_col) > LONG_TEXT_CHARS
+    long_docs = normalized(present.where(long_text)).where(F.length("_text") > 0)
+    records = _records_by_pattern(normalized(present.where(~long_text)), n).unionByName(
+        _records_by_blocks(long_docs, n)
+    )
+    return records.select(
+        F.concat_ws(":", F.col("_doc").cast("string"), F.col("_pos").cast("string")).alias("record_id"),
+        "ngram",
     )

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heldout.functions.text import space_tokens, split_fields, token_count
+from heldout.operators import corpus as corpus_ops
+from heldout.sources.tables import read_table
 from heldout.operators.corpus import folded_records
 from heldout.operators.estimation import fold_counts
 from heldout.plans import model
@@ -47,3 +49,12 @@ def test_fold_counts_do_not_depend_on_partitioning(spark, data_root):
     base = sorted(tuple(r) for r in fold_counts(folded_records(raw, stop)).collect())
     shuffled = raw.repartition(7).orderBy(F.rand(5))
     assert sorted(tuple(r) for r in fold_counts(folded_records(shuffled, stop)).collect()) == base
+
+
+def test_long_texts_split_into_blocks_give_the_same_records(spark, data_root, monkeypatch):
+    documents = read_table(spark, os.path.join(data_root, "sf0.001"), "documents")
+    expected = sorted(tuple(r) for r in corpus_ops.ngram_records_from_text(documents).collect())
+    monkeypatch.setattr(corpus_ops, "LONG_TEXT_CHARS", 50)
+    monkeypatch.setattr(corpus_ops, "TOKEN_BLOCK", 7)
+    got = sorted(tuple(r) for r in corpus_ops.ngram_records_from_text(documents, split_long_texts=True).collect())
+    assert got == expected
