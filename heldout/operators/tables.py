@@ -33,23 +33,38 @@ def _new_attempt(folder: str) -> str:
     return f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_once(df: DataFrame, folder: str) -> str:
+    """Write ``df`` as a new attempt under ``folder`` and return its path."""
+    path = _new_attempt(folder)
+    df.write.parquet(path)
+    return path
+
+
+def newest_complete(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest complete attempt directly under ``folder``, or None."""
+    fs, root, jvm = file_system(spark, folder)
+    if not fs.exists(root):
+        return None
+    attempts = sorted(
+        a.getPath().getName() for a in fs.listStatus(root)
+        if a.getPath().getName().startswith("attempt=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+    )
+    return f"{folder}/{attempts[-1]}" if attempts else None
+
+
 def _complete_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[str, str]:
     """For each ``prefix=<name>`` child of ``folder``, the path of its newest complete attempt."""
-    fs, root, jvm = file_system(spark, folder)
+    fs, root, _ = file_system(spark, folder)
     if not fs.exists(root):
         return {}
     found = {}
     for child in fs.listStatus(root):
         name = child.getPath().getName()
-        if not (child.isDirectory() and name.startswith(prefix + "=")):
-            continue
-        attempts = sorted(
-            a.getPath().getName() for a in fs.listStatus(child.getPath())
-            if a.getPath().getName().startswith("attempt=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            found[name[len(prefix) + 1:]] = f"{folder}/{name}/{attempts[-1]}"
+        if child.isDirectory() and name.startswith(prefix + "="):
+            newest = newest_complete(spark, f"{folder}/{name}")
+            if newest is not None:
+                found[name[len(prefix) + 1:]] = newest
     return found
 
 

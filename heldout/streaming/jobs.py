@@ -24,9 +24,11 @@ from heldout.operators.tables import (
     file_system,
     latest_rows,
     merge_into_keyed_table,
+    newest_complete,
     read_batches,
     read_keyed_table,
     write_batch,
+    write_once,
 )
 from heldout.operators.terms import normalized_terms
 from heldout.plans.analysis import corpus_probabilities
@@ -157,11 +159,11 @@ def streaming_next_word_answers(spark: SparkSession, tables_dir: str, out_dir: s
     table.
     """
     out = out_dir or fresh_folder(spark, "streaming-next-word")
-    fs, model_path, _ = file_system(spark, f"{out}/model")
-    if not fs.exists(model_path):
+    model_path = newest_complete(spark, f"{out}/model")
+    if model_path is None:
         ranked = rank_all_within_prefix(with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability")))
-        ranked.select("prefix", "rank", "word", "ngram", "probability").write.parquet(f"{out}/model")
-    model = spark.read.parquet(f"{out}/model")
+        model_path = write_once(ranked.select("prefix", "rank", "word", "ngram", "probability"), f"{out}/model")
+    model = spark.read.parquet(model_path)
     requests = stream_table(spark, tables_dir, "prefix_requests", max_files_per_trigger).dropDuplicates(["request_id"])
     schema = "request_id BIGINT, prefix STRING, rank INT, word STRING, ngram STRING, probability DOUBLE"
 
