@@ -94,3 +94,15 @@ def test_hourly_ingest_and_request_rate_streams(spark, data_root, scratch):
     FROM r GROUP BY ALL"""
     req_tables = os.path.join(scratch, "req_tables")
     assert_same_rows(jobs.streaming_request_rate(spark, req_tables, max_files_per_trigger=1), req_tables, rate_sql)
+
+
+def test_streams_match_batch_on_odd_rows(spark, data_root, scratch):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        return
+    assert _rows(jobs.streaming_fold_counts(spark, odd, out_dir=os.path.join(scratch, "f"))) == _rows(
+        model.corpus_fold_counts(spark, odd))
+    assert _rows(jobs.streaming_corpus_statistics(spark, odd, out_dir=os.path.join(scratch, "s"))) == _rows(
+        corpus.corpus_statistics(spark, odd))
+    assert _rows(jobs.streaming_upsert_raw_records(spark, odd, out_dir=os.path.join(scratch, "u"))) == _rows(
+        corpus.upsert_raw_records(spark, odd, target=os.path.join(scratch, "t")))
