@@ -11,6 +11,8 @@ cluster's checkpoint folder) and refuses to write into an existing one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,11 +78,23 @@ def _saved_total(spark: SparkSession, n: int, out: str) -> int:
 
 
 def _estimate_and_report(spark: SparkSession, counts: DataFrame, out: str, single_file: bool = True) -> DataFrame:
-    """Saved counts -> total, long parameters, probabilities and the ordered report."""
+    """Saved counts -> total, long parameters, probabilities and the ordered report.
+
+    The three stage files depend only on the fitted model, so they are
+    written as concurrent Spark jobs; the report then reads the saved
+    probabilities.
+    """
     model = fit(counts, materialized=True)
-    model.n = _saved_total(spark, model.n, out)
-    write_tsv(model.long_parameters(), f"{out}/parameters", ["ngram", "param", "value"])
-    write_tsv(model.probabilities(), f"{out}/probabilities", ["ngram", "probability"])
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        total = pool.submit(_saved_total, spark, model.n, out)
+        writes = [
+            pool.submit(write_tsv, model.long_parameters(), f"{out}/parameters", ["ngram", "param", "value"]),
+            pool.submit(write_tsv, model.probabilities(), f"{out}/probabilities", ["ngram", "probability"]),
+        ]
+        for w in writes:
+            w.result()
+        if total.result() != model.n:
+            raise RuntimeError("the saved corpus total does not read back equal")
     probabilities = read_tsv(spark, f"{out}/probabilities", PROBABILITIES_SCHEMA)
     report = ranked_report(probabilities)
     _write_report(report, f"{out}/report", single_file)
