@@ -161,19 +161,25 @@ def stage_tsv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def _valid_counts(spark: SparkSession, tables_dir: str, out: str, min_tokens: int | None = None) -> DataFrame:
-    """Saved count lines, invalid ones quarantined, lines of one n-gram added up."""
+    """Saved count lines, invalid ones quarantined, lines of one n-gram added up and saved.
+
+    The quarantine and the summed counts are written as concurrent jobs.
+    """
     parsed = parse_count_lines(read_table(spark, tables_dir, "count_lines"))
     if min_tokens is not None:
         long_enough = F.size(space_tokens(F.col("ngram"))) >= min_tokens
         parsed = parsed.withColumn("valid", F.col("valid") & F.coalesce(long_enough, F.lit(False)))
-    write_quarantine(parsed, f"{out}/quarantine/count_lines")
-    return summed_counts(parsed)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        quarantine = pool.submit(write_quarantine, parsed, f"{out}/quarantine/count_lines")
+        counts = pool.submit(cut_lineage, summed_counts(parsed), "saved-counts")
+        quarantine.result()
+        return counts.result()
 
 
 def class_parameters_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long parameters (ngram, param, value) from saved fold counts; four rows per n-gram."""
     out = out_dir or fresh_folder(spark, "class-parameters")
-    model = fit(_valid_counts(spark, tables_dir, out))
+    model = fit(_valid_counts(spark, tables_dir, out), materialized=True)
     write_tsv(model.long_parameters(), f"{out}/parameters", ["ngram", "param", "value"])
     return read_tsv(spark, f"{out}/parameters", PARAMS_SCHEMA)
 
@@ -228,7 +234,7 @@ def resume_from_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
                        single_file: bool = True) -> DataFrame:
     """Saved fold counts through parameters and probabilities to the ordered report."""
     out = out_dir or fresh_folder(spark, "resume-counts")
-    counts = cut_lineage(_valid_counts(spark, tables_dir, out, min_tokens=MIN_TOKENS))
+    counts = _valid_counts(spark, tables_dir, out, min_tokens=MIN_TOKENS)
     return _estimate_and_report(spark, counts, out, single_file)
 
 
