@@ -84,32 +84,53 @@ def streaming_corpus_statistics(spark: SparkSession, tables_dir: str, out_dir: s
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running (n_input, n_kept, n_distinct) of the corpus load, updated after every batch.
 
-    The stream keeps one count per kept n-gram (and one for all rejected
-    rows); after each batch the totals are recomputed from that table and
-    appended under the batch id.
+    Two streaming queries share the input: a global count of records read
+    and kept, and a de-duplication of kept n-grams (the state store
+    remembers every n-gram seen) followed by a global count. Each emits its
+    one-row totals after every batch, so the work per batch does not grow
+    with the table.
     """
     out = out_dir or fresh_folder(spark, "streaming-corpus-statistics")
-    raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
-    ann = annotate_records(raw, read_table(spark, tables_dir, "stop_words"))
-    per_key = ann.groupBy(F.when(F.col("reason").isNull(), F.col("ngram")).alias("kept_ngram")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    schema = "kept_ngram STRING, n BIGINT"
+    stop = read_table(spark, tables_dir, "stop_words")
 
-    def totals(table: DataFrame) -> DataFrame:
-        return table.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_input"),
-            F.coalesce(F.sum(F.when(F.col("kept_ngram").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_kept"),
-            F.count("kept_ngram").cast("bigint").alias("n_distinct"),
-        )
+    def annotated() -> DataFrame:
+        raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
+        return annotate_records(raw, stop)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/table", batch_id)
-        current = latest_rows(read_batches(spark, f"{out}/table", schema), ["kept_ngram"])
-        write_batch(totals(current), f"{out}/totals", batch_id)
+    counters = annotated().agg(
+        F.count(F.lit(1)).alias("n_input"), F.count_if(F.col("reason").isNull()).alias("n_kept")
+    )
+    distinct = (
+        annotated().where(F.col("reason").isNull()).select("ngram").dropDuplicates(["ngram"])
+        .agg(F.count(F.lit(1)).alias("n_distinct"))
+    )
 
-    _run(per_key, out, handle)
-    return totals(latest_rows(read_batches(spark, f"{out}/table", schema), ["kept_ngram"]))
+    def saver(name: str):
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, f"{out}/{name}", batch_id)
+        return handle
+
+    for name, stream in (("counters", counters), ("distinct", distinct)):
+        query = (
+            stream.writeStream.outputMode("complete")
+            .foreachBatch(saver(name))
+            .option("checkpointLocation", f"{out}/checkpoint-{name}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+    def newest(name: str, schema: str) -> dict:
+        rows = read_batches(spark, f"{out}/{name}", schema).orderBy(F.col("batch").desc()).limit(1).collect()
+        return rows[0].asDict() if rows else {}
+
+    c = newest("counters", "n_input BIGINT, n_kept BIGINT")
+    d = newest("distinct", "n_distinct BIGINT")
+    return spark.range(1).select(
+        F.lit(int(c.get("n_input") or 0)).cast("bigint").alias("n_input"),
+        F.lit(int(c.get("n_kept") or 0)).cast("bigint").alias("n_kept"),
+        F.lit(int(d.get("n_distinct") or 0)).cast("bigint").alias("n_distinct"),
+    )
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
