@@ -22,11 +22,10 @@ from heldout.operators.estimation import fold_counts
 from heldout.operators.ranking import rank_all_within_prefix, with_prefix_word
 from heldout.operators.tables import (
     file_system,
+    latest_per_key,
     latest_rows,
-    merge_into_keyed_table,
     newest_complete,
     read_batches,
-    read_keyed_table,
     write_batch,
     write_once,
 )
@@ -202,12 +201,20 @@ def streaming_next_word_answers(spark: SparkSession, tables_dir: str, out_dir: s
 
 def streaming_upsert_raw_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arriving raw records merged into a table keyed by (shard, key); replays change nothing."""
+    """Arriving raw records kept as a table keyed by (shard, key); re-deliveries leave one row.
+
+    Each batch writes only its own rows, one per key, under its batch id
+    (a replay rewrites that batch as a new attempt); the table is the row
+    with the latest ``written_at`` per key over all batches, so a merge costs
+    the size of the batch, not of the table.
+    """
     out = out_dir or fresh_folder(spark, "streaming-raw-records")
+    keys = ["shard", "key"]
+    schema = "shard STRING, key BIGINT, value STRING, written_at TIMESTAMP"
     raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger).select("shard", "key", "value", "written_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_into_keyed_table(spark, f"{out}/table", batch, ["shard", "key"], "written_at", version=batch_id)
+        write_batch(latest_per_key(batch, keys, "written_at"), f"{out}/table", batch_id)
 
     _run(raw, out, handle, mode="append")
-    return read_keyed_table(spark, f"{out}/table", "shard STRING, key BIGINT, value STRING, written_at TIMESTAMP")
+    return latest_per_key(read_batches(spark, f"{out}/table", schema).drop("batch"), keys, "written_at")
