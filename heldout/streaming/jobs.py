@@ -3,8 +3,9 @@
 Each job reads a table folder as a file stream, keeps its state in Spark's
 state store under a checkpoint in the shared folder, and folds each
 micro-batch into an output table in ``foreachBatch``. Output folders are
-keyed by batch id, so a batch replayed after a restart overwrites its own
-output instead of adding to it. Nothing is dropped as late: aggregations
+keyed by batch id and written once, so a batch replayed after a restart
+writes a newer attempt of its own output that readers take instead of the
+older one; nothing is added twice and nothing is deleted. Nothing is dropped as late: aggregations
 carry no watermark, so late rows update their own key or window.
 
 Called with the default ``trigger_once=True`` a job processes everything
