@@ -16,6 +16,7 @@ and are left out of the fit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +107,12 @@ def interpolated_model(folded: DataFrame, iterations: int = ITERATIONS) -> DataF
     estimation = trigram_parts(folded.where(F.col("fold") == 0))
     heldout = trigram_parts(folded.where(F.col("fold") == 1))
     table = cut_lineage(heldout_table(estimation, heldout), "interpolation-heldout")
-    l1, l2, l3 = fit_weights(table, iterations)
+    # Every EM iteration reads the table again; keep it cached while fitting.
+    table.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        l1, l2, l3 = fit_weights(table, iterations)
+    finally:
+        table.unpersist()
     parts = cut_lineage(trigram_parts(folded), "interpolation-trigrams")
     trigrams = parts.select("w1", "w2", "w3").distinct()
     scores = with_estimates(trigrams, level_tables(parts))
