@@ -124,9 +124,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.parquet(_new_attempt(f"{path}/batch={batch_id}"))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every batch's newest complete attempt, with its ``batch`` number."""
+def read_batches(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:
+    """Every batch's newest complete attempt (only batches numbered above ``after``), with its ``batch``."""
     attempts = _complete_attempts(spark, path, "batch")
+    if after is not None:
+        attempts = {b: p for b, p in attempts.items() if int(b) > after}
     if not attempts:
         return spark.createDataFrame([], f"{schema}, batch INT")
     rows = spark.read.schema(schema).parquet(*attempts.values())
@@ -134,6 +136,26 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.withColumn("batch", batch)
 
 
+def compacted_log(spark: SparkSession, path: str, schema: str, keys: list[str], order_col: str,
+                  upto: int | None = None) -> DataFrame:
+    """A batch log under ``path/batches`` folded to the latest row per key.
+
+    Reads the newest complete compaction under ``path/compacted`` (numbered
+    by the last batch it holds, at most ``upto``) plus only the batches after
+    it.
+    """
+    snapshots = {int(v): p for v, p in _complete_attempts(spark, f"{path}/compacted", "v").items()
+                 if upto is None or int(v) <= upto}
+    base = max(snapshots) if snapshots else None
+    rows = read_batches(spark, f"{path}/batches", schema, after=base)
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
+    rows = rows.drop("batch")
+    if base is not None:
+        rows = spark.read.schema(schema).parquet(snapshots[base]).unionByName(rows)
+    return latest_per_key(rows, keys, order_col)
+
+
 def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
     """Per key, the row of the newest batch (update-mode output folded into a table)."""
     return latest_per_key(batches, keys, "batch").drop("batch")

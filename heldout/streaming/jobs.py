@@ -22,6 +22,7 @@ from heldout.operators.corpus import annotate_records, folded_records
 from heldout.operators.estimation import fold_counts
 from heldout.operators.ranking import rank_all_within_prefix, with_prefix_word
 from heldout.operators.tables import (
+    compacted_log,
     file_system,
     latest_per_key,
     latest_rows,
@@ -200,14 +201,18 @@ def streaming_next_word_answers(spark: SparkSession, tables_dir: str, out_dir: s
     return read_batches(spark, f"{out}/answers", schema).drop("batch")
 
 
+COMPACT_EVERY = 20
+
+
 def streaming_upsert_raw_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving raw records kept as a table keyed by (shard, key); re-deliveries leave one row.
 
     Each batch writes only its own rows, one per key, under its batch id
-    (a replay rewrites that batch as a new attempt); the table is the row
-    with the latest ``written_at`` per key over all batches, so a merge costs
-    the size of the batch, not of the table.
+    (a replay writes a newer attempt of that batch); the table is the row
+    with the latest ``written_at`` per key. Every ``COMPACT_EVERY`` batches
+    the log is folded into a snapshot, so reads touch one snapshot and the
+    batches after it.
     """
     out = out_dir or fresh_folder(spark, "streaming-raw-records")
     keys = ["shard", "key"]
@@ -215,7 +220,10 @@ def streaming_upsert_raw_records(spark: SparkSession, tables_dir: str, out_dir:
     raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger).select("shard", "key", "value", "written_at")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_per_key(batch, keys, "written_at"), f"{out}/table", batch_id)
+        write_batch(latest_per_key(batch, keys, "written_at"), f"{out}/table/batches", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            folded = compacted_log(spark, f"{out}/table", schema, keys, "written_at", upto=batch_id)
+            write_once(folded, f"{out}/table/compacted/v={batch_id}")
 
     _run(raw, out, handle, mode="append")
-    return latest_per_key(read_batches(spark, f"{out}/table", schema).drop("batch"), keys, "written_at")
+    return compacted_log(spark, f"{out}/table", schema, keys, "written_at")

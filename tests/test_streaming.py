@@ -106,3 +106,12 @@ def test_streams_match_batch_on_odd_rows(spark, data_root, scratch):
         corpus.corpus_statistics(spark, odd))
     assert _rows(jobs.streaming_upsert_raw_records(spark, odd, out_dir=os.path.join(scratch, "u"))) == _rows(
         corpus.upsert_raw_records(spark, odd, target=os.path.join(scratch, "t")))
+
+
+def test_upsert_stream_compacts_its_log(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    tables = _stream_tables(data_root, scratch, "ngram_lines", 5, None)
+    out = os.path.join(scratch, "out")
+    streamed = jobs.streaming_upsert_raw_records(spark, tables, out_dir=out, max_files_per_trigger=1)
+    assert os.path.isdir(os.path.join(out, "table", "compacted"))
+    assert _rows(streamed) == _rows(corpus.upsert_raw_records(spark, tables, target=os.path.join(scratch, "keyed")))
