@@ -136,26 +136,33 @@ def read_batches(spark: SparkSession, path: str, schema: str, after: int | None
     return rows.withColumn("batch", batch)
 
 
-def compacted_log(spark: SparkSession, path: str, schema: str, keys: list[str], order_col: str,
+def compacted_log(spark: SparkSession, path: str, schema: str, keys: list[str], order_col: str = "batch",
                   upto: int | None = None) -> DataFrame:
     """A batch log under ``path/batches`` folded to the latest row per key.
 
     Reads the newest complete compaction under ``path/compacted`` (numbered
     by the last batch it holds, at most ``upto``) plus only the batches after
-    it.
+    it. With ``order_col="batch"`` the newest batch wins and the result keeps
+    its ``batch`` column; otherwise the data column decides.
     """
+    by_batch = order_col == "batch"
+    stored = f"{schema}, batch INT" if by_batch else schema
     snapshots = {int(v): p for v, p in _complete_attempts(spark, f"{path}/compacted", "v").items()
                  if upto is None or int(v) <= upto}
     base = max(snapshots) if snapshots else None
     rows = read_batches(spark, f"{path}/batches", schema, after=base)
     if upto is not None:
         rows = rows.where(F.col("batch") <= upto)
-    rows = rows.drop("batch")
+    if not by_batch:
+        rows = rows.drop("batch")
     if base is not None:
-        rows = spark.read.schema(schema).parquet(snapshots[base]).unionByName(rows)
+        rows = spark.read.schema(stored).parquet(snapshots[base]).unionByName(rows)
     return latest_per_key(rows, keys, order_col)
 
 
-def latest_rows(batches: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the newest batch (update-mode output folded into a table)."""
-    return latest_per_key(batches, keys, "batch").drop("batch")
+def newest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Only the newest batch of a log (for outputs that restate a whole result each batch)."""
+    attempts = _complete_attempts(spark, path, "batch")
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(attempts[max(attempts, key=int)])

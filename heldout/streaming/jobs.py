@@ -25,7 +25,7 @@ from heldout.operators.tables import (
     compacted_log,
     file_system,
     latest_per_key,
-    latest_rows,
+    newest_batch,
     newest_complete,
     read_batches,
     write_batch,
@@ -61,15 +61,26 @@ def _run(stream: DataFrame, out: str, handle, mode: str = "update") -> None:
     query.awaitTermination()
 
 
+COMPACT_EVERY = 20
+
+
 def _keyed_update_job(stream: DataFrame, out: str, keys: list[str], schema: str) -> DataFrame:
-    """Run an update-mode aggregation, folding changed rows into a table keyed by ``keys``."""
+    """Run an update-mode aggregation, folding changed rows into a table keyed by ``keys``.
+
+    Each batch's changed rows are logged under its batch id; every
+    ``COMPACT_EVERY`` batches the log is folded into a snapshot, and the
+    table is the newest row per key.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/table", batch_id)
+        write_batch(batch, f"{out}/table/batches", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            folded = compacted_log(spark, f"{out}/table", schema, keys, upto=batch_id)
+            write_once(folded, f"{out}/table/compacted/v={batch_id}")
 
     _run(stream, out, handle)
-    return latest_rows(read_batches(spark, f"{out}/table", schema), keys)
+    return compacted_log(spark, f"{out}/table", schema, keys).drop("batch")
 
 
 def streaming_fold_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -122,7 +133,7 @@ def streaming_corpus_statistics(spark: SparkSession, tables_dir: str, out_dir: s
         query.awaitTermination()
 
     def newest(name: str, schema: str) -> dict:
-        rows = read_batches(spark, f"{out}/{name}", schema).orderBy(F.col("batch").desc()).limit(1).collect()
+        rows = newest_batch(spark, f"{out}/{name}", schema).collect()
         return rows[0].asDict() if rows else {}
 
     c = newest("counters", "n_input BIGINT, n_kept BIGINT")
@@ -201,9 +212,6 @@ def streaming_next_word_answers(spark: SparkSession, tables_dir: str, out_dir: s
     return read_batches(spark, f"{out}/answers", schema).drop("batch")
 
 
-COMPACT_EVERY = 20
-
-
 def streaming_upsert_raw_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Arriving raw records kept as a table keyed by (shard, key); re-deliveries leave one row.

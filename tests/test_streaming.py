@@ -35,7 +35,8 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_fold_counts_survive_restart(spark, data_root, scratch):
+def test_fold_counts_survive_restart(spark, data_root, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 3)
     tables = _stream_tables(data_root, scratch, "ngram_lines", 4, 2)
     out = os.path.join(scratch, "out")
     jobs.streaming_fold_counts(spark, tables, out_dir=out, max_files_per_trigger=1)
