@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,9 +182,14 @@ def saved_stage_validation(spark: SparkSession, tables_dir: str, out_dir: str |
         "total_lines": parse_total_lines,
     }
     summaries = []
-    for stage, parser in parsers.items():
-        parsed = parser(read_table(spark, tables_dir, stage))
-        write_quarantine(parsed, f"{out}/quarantine/{stage}")
+    parsed_stages = {stage: parser(read_table(spark, tables_dir, stage)) for stage, parser in parsers.items()}
+    # The four quarantine folders are independent writes: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(parsed_stages)) as pool:
+        writes = [pool.submit(write_quarantine, parsed, f"{out}/quarantine/{stage}")
+                  for stage, parsed in parsed_stages.items()]
+        for w in writes:
+            w.result()
+    for stage, parsed in parsed_stages.items():
         summaries.append(
             parsed.agg(F.count(F.lit(1)).alias("n_lines"), F.count_if("valid").alias("n_valid")).select(
                 F.lit(stage).alias("stage"), "n_lines", "n_valid"
