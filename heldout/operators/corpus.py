@@ -88,6 +88,8 @@ def with_stop_flag(df: DataFrame, stop_words: StopWords, tokens: Column, out: st
     if words is not None:
         return df.withColumn(out, F.exists(tokens, lambda t: t.isin(words)))
     rid = "_row_id"
+    # The id is fixed by each row's input partition and place in it, which a
+    # recomputed task reproduces from the same files.
     tagged = df.withColumn(rid, F.monotonically_increasing_id())
     hits = (
         tagged.select(rid, F.explode(F.array_distinct(tokens)).alias("_token"))

@@ -70,8 +70,9 @@ def read_sequence_file_records(spark: SparkSession, path: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str, id_col: str = "line_id") -> DataFrame:
     """Plain text files as (line_id, value), one row per line (newline-separated).
 
-    ``line_id`` is the file name and line number, so it is stable across
-    runs and partitionings.
+    ``line_id`` joins the file name and a per-row id that is unique within
+    the read; the same files read with the same split settings get the same
+    ids.
     """
     lines = spark.read.schema("value STRING").option("lineSep", "\n").text(path)
     return lines.select(
