@@ -174,3 +174,13 @@ def test_huge_k_uses_the_full_ranking(spark, monkeypatch):
     monkeypatch.setattr(request_jobs, "WINDOW_RANK_LIMIT", 1)
     assert sorted(tuple(r) for r in request_jobs.answer_requests(asked, probabilities).collect()) == expected
     assert len(expected) == 4
+
+
+def test_class_tables_beyond_the_broadcast_limit_join_by_shuffle(spark, data_root, monkeypatch):
+    counts = model_jobs.corpus_fold_counts(spark, os.path.join(data_root, "sf0.001"))
+    broadcast = fit(counts)
+    assert broadcast.broadcast
+    expected = sorted(tuple(r) for r in broadcast.probabilities().collect())
+    shuffled = fit(counts, broadcast_rows=1)
+    assert not shuffled.broadcast
+    assert sorted(tuple(r) for r in shuffled.probabilities().collect()) == expected
