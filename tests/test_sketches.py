@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from heldout.plans import analysis, sketches, terms
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.001", "sf0.01", "odd"])
 def tables_dir(request, data_root):
     return os.path.join(data_root, request.param)
 
