@@ -40,7 +40,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     a word, equal to an earlier line), n_repeat_words (words in 8-word windows
     that the text has more than once), n_capitals, n_marks (! and ?), and
     base_failed: fewer than 20 words, or more than 30 percent of them repeated.
-    A null text has none of anything.
+    A null text has none of anything. The result is saved, so that a filter on a
+    statistic doesn't compute it again for each use.
     """
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "base_failed"]
     rows = docs.select(*[c for c in docs.columns if c not in (*made, "text")], F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text"))
@@ -66,7 +67,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = f"aggregate(zip_with(slice(_again, 2, size(_again)), slice(_again, 1, size(_again) - 1), (b, a) -> least({k}, b - a)), {k}L, (n, x) -> n + x)"
     rows = rows.withColumn("n_repeat_words", F.expr(f"CASE WHEN size(_again) > 0 THEN {covered} ELSE 0L END")).drop("_again")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return rows.withColumn("base_failed", failed)
+    return cut_lineage(rows.withColumn("base_failed", failed), "text-statistics")
 
 
 def _holds(rule: list[tuple[str, str, float]]) -> Column:

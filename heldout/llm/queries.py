@@ -92,9 +92,8 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Statistics of each document and whether the learned quality rules keep it."""
     docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
-    labelled = docs.join(labels.select("doc_id", "quality"), "doc_id")
-    rules = quality_rules.learn_rules(quality_rules.text_statistics(labelled.select("doc_id", "text", "quality")))
     rows = quality_rules.text_statistics(docs.select("doc_id", "text"))
+    rules = quality_rules.learn_rules(rows.join(labels.select("doc_id", "quality"), "doc_id"))
     return rows.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                        quality_rules.passes(rules).alias("kept"))
 
