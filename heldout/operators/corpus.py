@@ -22,6 +22,7 @@ from heldout.functions.text import (
     only_tabs,
     token_count,
 )
+from heldout.session import cut_lineage
 
 MIN_TOKENS = 3
 DEFAULT_SEED = 42
@@ -80,25 +81,21 @@ def with_stop_flag(df: DataFrame, stop_words: StopWords, tokens: Column, out: st
     """Add ``out``: whether any element of the array ``tokens`` is a stop word.
 
     Small lists become a constant hash set tested inside ``exists`` (one
-    pass, no shuffle). Larger lists are joined against the distinct tokens of
-    each row, an exact path that shuffles by token and relies on adaptive
-    skew handling for very common tokens.
+    pass, no shuffle). Whether an n-gram has a stop word depends on nothing but
+    the n-gram, so for larger lists the distinct n-grams that have one are found
+    with a join and saved, and the rows of ``df`` are matched by ``ngram``.
     """
     words = stop_word_list(stop_words)
     if words is not None:
         return df.withColumn(out, F.exists(tokens, lambda t: t.isin(words)))
-    rid = "_row_id"
-    # The id is fixed by each row's input partition and place in it, which a
-    # recomputed task reproduces from the same files.
-    tagged = df.withColumn(rid, F.monotonically_increasing_id())
     hits = (
-        tagged.select(rid, F.explode(F.array_distinct(tokens)).alias("_token"))
+        df.select("ngram", F.explode(F.array_distinct(tokens)).alias("_token"))
         .join(stop_words.select(F.col("word").alias("_token")).distinct(), "_token", "left_semi")
-        .select(rid)
+        .select("ngram")
         .distinct()
         .withColumn(out, F.lit(True))
     )
-    return tagged.join(hits, rid, "left").fillna(False, subset=[out]).drop(rid)
+    return df.join(cut_lineage(hits, "stopped-ngrams"), "ngram", "left").fillna(False, subset=[out]).select(*df.columns, out)
 
 
 def _drop_stop_word_records(records: DataFrame, stop_words: StopWords) -> DataFrame:

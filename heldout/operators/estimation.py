@@ -132,8 +132,13 @@ def fit(counts: DataFrame, materialized: bool = False, broadcast_rows: int = BRO
         F.coalesce(F.sum((F.col("c0") + F.col("c1")) * F.col("k")), F.lit(0)).alias("n"),
     ).first()
     by_c0, by_c1 = class_totals(hist)
-    # Each class table has at most as many rows as the joint histogram.
-    return DeletedEstimate(counts, by_c0, by_c1, int(row["n"]), row["rows"] <= broadcast_rows)
+    # Each class table has at most as many rows as the joint histogram, and usually far fewer.
+    small = row["rows"] <= broadcast_rows
+    if not small:
+        # Saved tables, unlike aggregates, leave adaptive execution free to split the common classes.
+        by_c0, by_c1 = cut_lineage(by_c0, "classes-0"), cut_lineage(by_c1, "classes-1")
+        small = max(by_c0.count(), by_c1.count()) <= broadcast_rows
+    return DeletedEstimate(counts, by_c0, by_c1, int(row["n"]), small)
 
 
 def unpivot_contributions(counts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from heldout.operators.corpus import (
 )
 from heldout.operators.tables import merge_into_keyed_table
 from heldout.plans.model import COUNTS_SCHEMA, _raw, _stop_words, corpus_fold_counts, read_tsv
-from heldout.session import fresh_folder
+from heldout.session import fresh_folder, output_folder
 from heldout.sources.stages import (
     parse_count_lines as parse_counts,
     parse_param_lines as parse_params,
@@ -174,7 +174,7 @@ def parse_saved_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def saved_stage_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(stage, n_lines, n_valid, n_quarantined) per saved stage table; invalid lines are quarantined."""
-    out = out_dir or fresh_folder(spark, "stage-validation")
+    out = output_folder(spark, out_dir, "stage-validation")
     parsers = {
         "count_lines": parse_counts,
         "param_lines": parse_params,
@@ -207,7 +207,7 @@ def upsert_fold_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     Both sides are stacked and summed in one aggregation (no join), then
     saved as the new fold counts with their new corpus total.
     """
-    out = out_dir or fresh_folder(spark, "fold-counts-merge")
+    out = output_folder(spark, out_dir, "fold-counts-merge")
     parsed = parse_counts(read_table(spark, tables_dir, "count_lines"))
     write_quarantine(parsed, f"{out}/quarantine/count_lines")
     merged = summed_counts(parsed).unionByName(corpus_fold_counts(spark, tables_dir)).groupBy("ngram").agg(

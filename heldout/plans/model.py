@@ -33,7 +33,7 @@ from heldout.operators.estimation import (
     pivot_parameters,
 )
 from heldout.operators.ranking import ranked_report, report_line, report_order_of, with_position
-from heldout.session import cut_lineage, fresh_folder
+from heldout.session import cut_lineage, output_folder
 from heldout.sources.stages import (
     parse_count_lines,
     parse_param_lines,
@@ -120,7 +120,7 @@ def model_job(raw: DataFrame, stop_words, out_dir: str | None = None, seed: int
     (ngram, report_ngram, probability, probability_text, position).
     """
     spark = raw.sparkSession
-    out = out_dir or fresh_folder(spark, "trigram-model")
+    out = output_folder(spark, out_dir, "trigram-model")
     counts = _save_counts(spark, fold_counts(folded_records(raw, stop_words, seed)), out)
     return _estimate_and_report(spark, counts, out, single_file)
 
@@ -137,7 +137,7 @@ def trigram_model(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 def fold_counts_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """The counting step alone: saves fold counts and N (derived from the saved counts)."""
-    out = out_dir or fresh_folder(spark, "fold-counts")
+    out = output_folder(spark, out_dir, "fold-counts")
     saved = _save_counts(spark, corpus_fold_counts(spark, tables_dir, seed), out)
     n = saved.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0))).first()[0]
     write_total(spark, n, f"{out}/corpus_total")
@@ -146,7 +146,7 @@ def fold_counts_step(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def corpus_total(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """N, the number of kept records, saved as a one-line file and read back as BIGINT."""
-    out = out_dir or fresh_folder(spark, "corpus-total")
+    out = output_folder(spark, out_dir, "corpus-total")
     records = parse_ngram_records(_raw(spark, tables_dir))
     n = kept_records(records, _stop_words(spark, tables_dir)).count()
     write_total(spark, n, f"{out}/corpus_total")
@@ -156,7 +156,7 @@ def corpus_total(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def stage_tsv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Fold counts written as stage files and read back typed, byte for byte."""
-    out = out_dir or fresh_folder(spark, "stage-roundtrip")
+    out = output_folder(spark, out_dir, "stage-roundtrip")
     return _save_counts(spark, corpus_fold_counts(spark, tables_dir, seed), out)
 
 
@@ -178,7 +178,7 @@ def _valid_counts(spark: SparkSession, tables_dir: str, out: str, min_tokens: in
 
 def class_parameters_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Long parameters (ngram, param, value) from saved fold counts; four rows per n-gram."""
-    out = out_dir or fresh_folder(spark, "class-parameters")
+    out = output_folder(spark, out_dir, "class-parameters")
     model = fit(_valid_counts(spark, tables_dir, out), materialized=True)
     write_tsv(model.long_parameters(), f"{out}/parameters", ["ngram", "param", "value"])
     return read_tsv(spark, f"{out}/parameters", PARAMS_SCHEMA)
@@ -204,7 +204,7 @@ def _probabilities_from_parameters(spark: SparkSession, tables_dir: str, out: st
 
 def probability_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(ngram, probability) from saved long parameters and the saved total."""
-    out = out_dir or fresh_folder(spark, "probabilities")
+    out = output_folder(spark, out_dir, "probabilities")
     probabilities = _probabilities_from_parameters(spark, tables_dir, out).select("ngram", "probability")
     write_tsv(probabilities, f"{out}/probabilities", ["ngram", "probability"])
     return read_tsv(spark, f"{out}/probabilities", PROBABILITIES_SCHEMA).select(
@@ -218,7 +218,7 @@ def sort_report_step(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     Returns (report_ngram, probability, probability_text, position).
     """
-    out = out_dir or fresh_folder(spark, "report")
+    out = output_folder(spark, out_dir, "report")
     parsed = parse_probability_lines(read_table(spark, tables_dir, "probability_lines"))
     long_enough = F.coalesce(F.size(space_tokens(F.col("ngram"))) >= MIN_TOKENS, F.lit(False))
     parsed = parsed.withColumn("valid", F.col("valid") & long_enough)
@@ -233,7 +233,7 @@ def sort_report_step(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def resume_from_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                        single_file: bool = True) -> DataFrame:
     """Saved fold counts through parameters and probabilities to the ordered report."""
-    out = out_dir or fresh_folder(spark, "resume-counts")
+    out = output_folder(spark, out_dir, "resume-counts")
     counts = _valid_counts(spark, tables_dir, out, min_tokens=MIN_TOKENS)
     return _estimate_and_report(spark, counts, out, single_file)
 
@@ -245,7 +245,7 @@ def resume_from_parameters(spark: SparkSession, tables_dir: str, out_dir: str |
     N-grams of fewer than three tokens, or whose nr0 + nr1 is 0, are
     quarantined rather than reported.
     """
-    out = out_dir or fresh_folder(spark, "resume-parameters")
+    out = output_folder(spark, out_dir, "resume-parameters")
     probabilities = _probabilities_from_parameters(spark, tables_dir, out)
     usable = (F.size(space_tokens(F.col("ngram"))) >= MIN_TOKENS) & ((F.col("nr0") + F.col("nr1")) != 0)
     probabilities = cut_lineage(probabilities.withColumn("_usable", usable))

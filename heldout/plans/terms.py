@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heldout.operators.terms import count_terms, document_lines, explode_fields, normalized_terms
 from heldout.plans.requests import utc_date
-from heldout.session import cut_lineage, fresh_folder
+from heldout.session import cut_lineage, output_folder
 from heldout.sources.stages import write_tsv
 from heldout.sources.tables import read_table, read_text_lines
 
@@ -22,7 +22,7 @@ def _terms(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) ->
 
 def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """(term, n) over all term lines, also written as ``TERM TAB n`` lines into a new folder."""
-    out = out_dir or fresh_folder(spark, "word-count")
+    out = output_folder(spark, out_dir, "word-count")
     counts = cut_lineage(count_terms(_terms(spark, tables_dir)))
     write_tsv(counts, f"{out}/term_counts", ["term", "n"])
     return counts
@@ -30,7 +30,7 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 def word_count_text_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """(term, n) over plain comma-separated text files, written as ``TERM TAB n`` into a new folder."""
-    out = out_dir or fresh_folder(spark, "word-count")
+    out = output_folder(spark, out_dir, "word-count")
     counts = cut_lineage(count_terms(normalized_terms(read_text_lines(spark, path))))
     write_tsv(counts, f"{out}/term_counts", ["term", "n"])
     return counts

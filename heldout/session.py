@@ -29,6 +29,20 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """``out_dir`` if nothing exists there yet, or a fresh folder if it is None.
+
+    An existing folder is refused before any work starts, so a run never adds
+    files to what another one left.
+    """
+    if out_dir is None:
+        return fresh_folder(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"the output folder {out_dir} already exists")
+    return out_dir
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared folder and return a frame reading it.
 

@@ -184,3 +184,20 @@ def test_class_tables_beyond_the_broadcast_limit_join_by_shuffle(spark, data_roo
     shuffled = fit(counts, broadcast_rows=1)
     assert not shuffled.broadcast
     assert sorted(tuple(r) for r in shuffled.probabilities().collect()) == expected
+
+
+def test_large_stop_list_gives_the_same_model_from_documents(spark, tables, monkeypatch):
+    from heldout.operators import corpus as operators
+
+    want = {(r.ngram, r.c0, r.c1) for r in model_jobs.document_fold_counts(spark, tables).collect()}
+    monkeypatch.setattr(operators, "INLINE_STOP_WORDS_LIMIT", 1)
+    assert {(r.ngram, r.c0, r.c1) for r in model_jobs.document_fold_counts(spark, tables).collect()} == want
+
+
+def test_an_existing_output_folder_is_refused(spark, tables, scratch):
+    with open(os.path.join(scratch, "other.txt"), "w") as f:
+        f.write("kept")
+    for job in (model_jobs.trigram_model, model_jobs.fold_counts_step, term_jobs.word_count):
+        with pytest.raises(FileExistsError):
+            job(spark, tables, out_dir=scratch)
+    assert os.listdir(scratch) == ["other.txt"]
