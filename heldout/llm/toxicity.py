@@ -152,13 +152,13 @@ def _train(x: np.ndarray, swapped: np.ndarray, toxic: np.ndarray, penalty: float
     w, bias = np.zeros(x.shape[1], np.float32), -1.0
     m = v = np.zeros(len(w) + 1)
     for step in range(1, 401):
-        error = balance * (1 / (1 + np.exp(-(x @ w + bias))) - toxic)
+        error = balance * (1 / (1 + np.exp(-(x @ w + np.float32(bias)))) - toxic)
         slope = x.T @ error + 2e-4 * w + 2 * penalty / len(x) * (gap.T @ (gap @ w))
         g = np.append(slope, error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
         w = np.maximum(w - move[:-1], 0).astype(np.float32)
-        bias -= move[-1]
+        bias -= float(move[-1])
     return w, float(bias)
 
 
