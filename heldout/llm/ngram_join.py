@@ -5,8 +5,8 @@
 2. All n-grams are put in one global order, rarest first. Two sets that are
    similar enough share an n-gram among the first few of each, so a class is
    listed under those n-grams only.
-3. Classes listed under one n-gram are handed to the group of the smallest
-   class there. A group with more n-grams than a task should hold is dealt out
+3. Classes of similar size listed under one n-gram are handed to the group of
+   the smallest class there. A group with more n-grams than a task should hold is dealt out
    as pairs of blocks.
 4. In each group the ordered sets are stored in a prefix tree. Sets are looked
    up in it, sharing the partial overlap of common beginnings and leaving a
@@ -20,6 +20,7 @@ result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -151,12 +152,17 @@ def link_group(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, perce
     return links
 
 
-def _candidate_groups(classes: DataFrame, block_shingles: int) -> DataFrame:
+def _candidate_groups(classes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
     """``(class_id, groups)``: where each class is compared, as (leader, i, j, own block)."""
     listed = classes.select("class_id", "n_shingles", F.explode("rarest").alias("shingle"))
-    shared = listed.groupBy("shingle").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last"))
-    shared = cut_lineage(shared.where("leader < last").select("shingle", "leader"), "shared-ngrams")
-    members = cut_lineage(listed.join(shared, "shingle").select("leader", "class_id", "n_shingles").distinct(), "members")
+    shared = listed.groupBy("shingle").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+    shared = cut_lineage(shared.where("first < last").select("shingle"), "shared-ngrams")
+    # sets alike enough differ in size by less than one step, so each is listed under its own step and the next
+    step = F.floor(F.log("n_shingles") / (1.0001 * max(-math.log(percent / 100), 1e-3)))
+    listed = cut_lineage(listed.join(shared, "shingle").withColumn("step", F.explode(F.array(step, step + 1))), "listed-ngrams")
+    leaders = listed.groupBy("shingle", "step").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last"))
+    leaders = cut_lineage(leaders.where("leader < last").drop("last"), "leaders")
+    members = cut_lineage(listed.join(leaders, ["shingle", "step"]).select("leader", "class_id", "n_shingles").distinct(), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("n"))
     own = F.pmod(F.xxhash64("class_id"), F.col("n")).cast("int")
     pairs = F.expr("transform(sequence(0, n - 1), x -> struct(leader, least(x, own) AS i, greatest(x, own) AS j, own))")
@@ -180,7 +186,7 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_s
     key = ["n_shingles", "print_a", "print_b"]
     classes = cut_lineage(rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")), "ngram-classes")
     first = classes.join(rows.select(F.col("doc_id").alias("class_id"), *key, "rarest"), [*key, "class_id"])
-    groups = _candidate_groups(first, block_shingles)
+    groups = _candidate_groups(first, percent, block_shingles)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
