@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from heldout.session import cut_lineage
 
-WORDS = "[^\\x20\\x09-\\x0D]+"
+WORDS = "[^\\x20\\x09-\\x0D]++"
 BUCKETS = 1024
 
 
@@ -71,7 +71,8 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float],
     spark = docs.sparkSession
     names = [f"_level{i}" for i in range(len(levels))]
     rows = docs.withColumns({"n_words": F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long"),
-                             **{n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels)}}).where("n_words > 0")
+                             **{n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels)}})
+    rows = cut_lineage(rows, "mix-words").where("n_words > 0")  # counting words costs more than saving the rows
     draws = F.xxhash64(F.lit(seed), "_passes", F.coalesce("doc_id", F.lit(-1)), "n_words")
     sizes = rows.groupBy(*names).agg(F.sum("n_words").alias("n")).collect()
     available = {tuple(r[:-1]): r.n for r in sizes}
