@@ -1,35 +1 @@
-"""Column expressions shared by every job (tokens, fields, hashing, number parsing)."""
-
-from heldout.functions.text import (
-    SPACE_AND_CONTROL,
-    before_first_tab,
-    bigint_digits,
-    first_tokens,
-    format_12,
-    long_ngram_tokens,
-    md5_bucket,
-    normalize_term,
-    only_tabs,
-    parse_decimal,
-    split_fields,
-    space_tokens,
-    third_token,
-    token_count,
-)
-
-__all__ = [
-    "SPACE_AND_CONTROL",
-    "before_first_tab",
-    "bigint_digits",
-    "first_tokens",
-    "format_12",
-    "long_ngram_tokens",
-    "md5_bucket",
-    "normalize_term",
-    "only_tabs",
-    "parse_decimal",
-    "split_fields",
-    "space_tokens",
-    "third_token",
-    "token_count",
-]
+"""Column expressions shared by the operators."""

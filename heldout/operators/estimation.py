@@ -10,8 +10,8 @@ Plan: the per-n-gram counts are the only large table. They are reduced once
 to a joint histogram (c0, c1, k), from which both class tables and N follow.
 A class table has at most about sqrt(2N) rows (m distinct positive counts
 need m(m+1)/2 records), and its actual size is checked before it is
-broadcast; beyond the limit the join shuffles instead, with adaptive skew
-handling for the crowded classes 0 and 1.
+broadcast; beyond the limit the tables are saved and joined by a shuffle, in
+which adaptive execution can split the crowded classes 0 and 1.
 """
 
 from __future__ import annotations
@@ -26,6 +26,9 @@ from heldout.session import cut_lineage
 # Class tables up to this many rows are broadcast to the count rows.
 BROADCAST_CLASS_ROWS = 2_000_000
 
+# Holds sums of BIGINT counts.
+WIDE = "decimal(38,0)"
+
 PARAMS = ["NR0", "NR1", "TR01", "TR10"]
 
 
@@ -47,12 +50,15 @@ def joint_histogram(counts: DataFrame) -> DataFrame:
 
 
 def class_totals(hist: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Class tables from the joint histogram: (c0, nr0, tr01) and (c1, nr1, tr10)."""
+    """Class tables from the joint histogram: (c0, nr0, tr01) and (c1, nr1, tr10).
+
+    Summed counts are decimals, since counts that fit a BIGINT can add up to more.
+    """
     by_c0 = hist.groupBy("c0").agg(
-        F.sum("k").alias("nr0"), F.sum(F.col("c1") * F.col("k")).alias("tr01")
+        F.sum("k").alias("nr0"), F.sum(F.col("c1").cast(WIDE) * F.col("k")).alias("tr01")
     )
     by_c1 = hist.groupBy("c1").agg(
-        F.sum("k").alias("nr1"), F.sum(F.col("c0") * F.col("k")).alias("tr10")
+        F.sum("k").alias("nr1"), F.sum(F.col("c0").cast(WIDE) * F.col("k")).alias("tr10")
     )
     return by_c0, by_c1
 
@@ -72,7 +78,7 @@ def class_table(counts: DataFrame) -> DataFrame:
 
 def deleted_probability(tr01, tr10, nr0, nr1, n):
     """P = (tr01 + tr10) / (N * (nr0 + nr1)), the denominator formed in DOUBLE; null if it is 0."""
-    num = (F.col(tr01) + F.col(tr10)).cast("double")
+    num = (F.col(tr01).cast(WIDE) + F.col(tr10).cast(WIDE)).cast("double")
     den = F.col(n).cast("double") * (F.col(nr0) + F.col(nr1)).cast("double")
     return F.when(den != 0, num / den)
 
@@ -87,31 +93,31 @@ class DeletedEstimate:
     n: int
     broadcast: bool
 
-    def wide(self) -> DataFrame:
-        """(ngram, c0, c1, nr0, nr1, tr01, tr10, n): each n-gram with its class totals."""
+    def _with_classes(self) -> DataFrame:
+        """The counts with the class totals of each n-gram, tr01 and tr10 as decimals."""
         by_c0 = F.broadcast(self.by_c0) if self.broadcast else self.by_c0
         by_c1 = F.broadcast(self.by_c1) if self.broadcast else self.by_c1
-        return (
-            self.counts.join(by_c0, "c0")
-            .join(by_c1, "c1")
-            .select(
-                "ngram", "c0", "c1", "nr0", "nr1", "tr01", "tr10",
-                F.lit(self.n).cast("bigint").alias("n"),
-            )
+        return self.counts.join(by_c0, "c0").join(by_c1, "c1")
+
+    def wide(self) -> DataFrame:
+        """(ngram, c0, c1, nr0, nr1, tr01, tr10, n): each n-gram with its class totals, all BIGINT."""
+        return self._with_classes().select(
+            "ngram", "c0", "c1", "nr0", "nr1", F.col("tr01").cast("bigint"), F.col("tr10").cast("bigint"),
+            F.lit(self.n).cast("bigint").alias("n"),
         )
 
     def probabilities(self) -> DataFrame:
         """(ngram, c0, c1, probability), one row per distinct n-gram."""
-        return self.wide().select(
+        return self._with_classes().withColumn("n", F.lit(float(self.n))).select(
             "ngram", "c0", "c1",
             deleted_probability("tr01", "tr10", "nr0", "nr1", "n").alias("probability"),
         )
 
     def long_parameters(self) -> DataFrame:
         """(ngram, param, value): four rows per n-gram, tagged NR0, NR1, TR01, TR10."""
-        return self.wide().select(
+        return self._with_classes().select(
             "ngram",
-            F.expr("stack(4, 'NR0', nr0, 'NR1', nr1, 'TR01', tr01, 'TR10', tr10) AS (param, value)"),
+            F.expr("stack(4, 'NR0', nr0, 'NR1', nr1, 'TR01', CAST(tr01 AS BIGINT), 'TR10', CAST(tr10 AS BIGINT)) AS (param, value)"),
         )
 
 
@@ -129,7 +135,7 @@ def fit(counts: DataFrame, materialized: bool = False, broadcast_rows: int = BRO
     hist = cut_lineage(joint_histogram(counts), "joint-histogram")
     row = hist.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum((F.col("c0") + F.col("c1")) * F.col("k")), F.lit(0)).alias("n"),
+        F.coalesce(F.sum((F.col("c0").cast(WIDE) + F.col("c1")) * F.col("k")), F.lit(0)).alias("n"),
     ).first()
     by_c0, by_c1 = class_totals(hist)
     # Each class table has at most as many rows as the joint histogram, and usually far fewer.

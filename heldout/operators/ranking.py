@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heldout.functions.text import first_tokens, format_12, space_tokens, third_token
-from heldout.session import fresh_folder
+from heldout.session import cut_lineage, fresh_folder
 
 DEFAULT_K = 5
 
@@ -89,12 +89,13 @@ def rank_all_within_prefix(df: DataFrame, rank: str = "rank") -> DataFrame:
     Rows get their place in the global (prefix, probability desc, ngram)
     order from a range-partitioned sort, which splits a crowded prefix over
     many tasks; the rank is that place minus the prefix's first place, a
-    partially aggregated minimum joined back on the prefix.
+    partially aggregated minimum, saved and joined back on the prefix, so that
+    adaptive execution can split a crowded prefix there too.
     """
     positioned = with_position(df, report_order("prefix", "probability", "ngram"), "_pos")
     starts = positioned.groupBy("prefix").agg(F.min("_pos").alias("_start"))
     return (
-        positioned.join(starts, "prefix")
+        positioned.join(cut_lineage(starts, "prefix-starts"), "prefix")
         .withColumn(rank, (F.col("_pos") - F.col("_start") + 1).cast("int"))
         .drop("_pos", "_start")
     )

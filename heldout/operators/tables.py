@@ -68,11 +68,6 @@ def _complete_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[st
     return found
 
 
-def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the complete snapshots under ``path``, ascending."""
-    return sorted(int(v) for v in _complete_attempts(spark, path, "v"))
-
-
 def read_keyed_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The newest complete snapshot, or an empty frame of ``schema`` when there is none."""
     snapshots = _complete_attempts(spark, path, "v")

@@ -229,11 +229,12 @@ def conditional_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(prefix, ngram, probability, conditional): P normalised to sum to one within each prefix.
 
     Prefix totals are a partial aggregation (safe for a prefix with a large
-    share of the n-grams), joined back on the prefix.
+    share of the n-grams). They are saved before they are joined back, so
+    adaptive execution can split such a prefix.
     """
     p = with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability"))
     totals = p.groupBy("prefix").agg(F.sum("probability").alias("_mass"))
-    return p.join(totals, "prefix").select(
+    return p.join(cut_lineage(totals, "prefix-totals"), "prefix").select(
         "prefix", "ngram", "probability", (F.col("probability") / F.col("_mass")).alias("conditional")
     )
 

@@ -18,8 +18,8 @@ from heldout.operators.ranking import (
     with_position,
     with_prefix_word,
 )
-from heldout.plans.analysis import corpus_probabilities
-from heldout.plans.model import corpus_fold_counts
+from heldout.plans.analysis import corpus_probabilities, kept_ngram_records
+from heldout.session import cut_lineage
 from heldout.sources.tables import read_table
 
 # Up to this many ranks per prefix, a window with a per-task limit ranks the
@@ -38,9 +38,8 @@ def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct prefixes of the kept n-grams; no probabilities are needed to know them."""
-    counts = corpus_fold_counts(spark, tables_dir)
-    return counts.select(first_tokens(F.col("ngram"), 2).alias("prefix")).distinct()
+    """Distinct prefixes of the kept n-grams; neither counts nor probabilities are needed to know them."""
+    return kept_ngram_records(spark, tables_dir).select(first_tokens(F.col("ngram"), 2).alias("prefix")).distinct()
 
 
 def answer_requests(requests: DataFrame, probabilities: DataFrame) -> DataFrame:
@@ -50,19 +49,22 @@ def answer_requests(requests: DataFrame, probabilities: DataFrame) -> DataFrame:
     scalar read from the requests. Up to ``WINDOW_RANK_LIMIT`` the ranking
     keeps that many rows per prefix in each task before shuffling; beyond it
     every continuation is ranked through a range-partitioned sort, so no
-    prefix is gathered in one task.
+    prefix is gathered in one task. Only prefixes that somebody asked for are
+    ranked. They and the ranks are saved before they are joined, so adaptive
+    execution can split a prefix that many n-grams or requests share.
     """
     largest = requests.agg(F.max("wanted")).first()[0]
     ranked_limit = max(int(largest or 0), 0)
-    continuations = with_prefix_word(probabilities.select("ngram", "probability"))
+    asked = requests.where(F.col("prefix").isNotNull() & (F.col("wanted") > 0)).select(
+        "request_id", "prefix", "wanted"
+    )
+    prefixes = cut_lineage(asked.select("prefix").distinct(), "asked-prefixes")
+    continuations = with_prefix_word(probabilities.select("ngram", "probability")).join(prefixes, "prefix", "left_semi")
     if ranked_limit <= WINDOW_RANK_LIMIT:
         ranked = rank_within_prefix(continuations, ranked_limit)
     else:
         ranked = rank_all_within_prefix(continuations)
-    asked = requests.where(F.col("prefix").isNotNull() & (F.col("wanted") > 0)).select(
-        "request_id", "prefix", "wanted"
-    )
-    return asked.join(ranked, "prefix").where(F.col("rank") <= F.col("wanted")).select(
+    return asked.join(cut_lineage(ranked, "ranked-continuations"), "prefix").where(F.col("rank") <= F.col("wanted")).select(
         "request_id", "prefix", F.col("rank").cast("int"), "word", "ngram", "probability"
     )
 
@@ -73,7 +75,8 @@ def predict_next_word(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _with_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seen = model_prefixes(spark, tables_dir).withColumn("_seen", F.lit(True))
+    # saved, so adaptive execution can split the requests of a popular prefix
+    seen = cut_lineage(model_prefixes(spark, tables_dir), "model-prefixes").withColumn("_seen", F.lit(True))
     requests = distinct_requests(spark, tables_dir).join(seen, "prefix", "left")
     reason = (
         F.when(F.col("prefix").isNull(), F.lit(REASON_NULL_PREFIX))
@@ -119,8 +122,9 @@ def next_word_report_for_prefixes(spark: SparkSession, tables_dir: str, k: int =
     then rank over the whole report.
     """
     prefixes = read_table(spark, tables_dir, "prefix_requests").where(F.col("prefix").isNotNull()).select("prefix").distinct()
-    ranked = rank_within_prefix(with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability")), k)
-    rows = ranked.join(prefixes, "prefix", "left_semi").select(
+    continuations = with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability"))
+    asked = continuations.join(cut_lineage(prefixes, "asked-prefixes"), "prefix", "left_semi")
+    rows = rank_within_prefix(asked, k).select(
         "prefix",
         "rank",
         F.concat_ws("\t", first_tokens(F.col("ngram"), 3), format_12(F.col("probability"))).alias("line"),

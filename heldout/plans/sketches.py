@@ -72,15 +72,16 @@ def approx_top_continuations(spark: SparkSession, tables_dir: str, k: int = TOP_
 
     A frequent-items sketch per prefix replaces ranking every n-gram; it is
     merged across tasks, so a prefix with a large share of the corpus is
-    never gathered in one place.
+    never gathered in one place. Words with equal estimates rank alphabetically.
     """
     kept = with_prefix_word(kept_ngram_records(spark, tables_dir))
     tops = kept.groupBy("prefix").agg(
-        F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS_PER_PREFIX})").alias("top")
+        F.expr(f"approx_top_k(word, {TRACKED_WORDS_PER_PREFIX}, {TRACKED_WORDS_PER_PREFIX})").alias("top")
     )
-    return tops.select("prefix", F.posexplode("top").alias("i", "t")).select(
+    best = F.expr(f"slice(array_sort(transform(top, t -> struct(-t.count AS minus, t.item AS item))), 1, {k})")
+    return tops.select("prefix", F.posexplode(best).alias("i", "t")).select(
         "prefix",
         (F.col("i") + 1).cast("int").alias("rank"),
         F.col("t.item").alias("word"),
-        F.col("t.count").cast("bigint").alias("c_estimate"),
+        (-F.col("t.minus")).cast("bigint").alias("c_estimate"),
     )

@@ -201,3 +201,13 @@ def test_an_existing_output_folder_is_refused(spark, tables, scratch):
         with pytest.raises(FileExistsError):
             job(spark, tables, out_dir=scratch)
     assert os.listdir(scratch) == ["other.txt"]
+
+
+def test_counts_near_the_bigint_limit_give_a_probability(spark):
+    largest = 2**63 - 1
+    counts = spark.createDataFrame([("a b c", largest, 1), ("a b d", largest, largest)], "ngram STRING, c0 BIGINT, c1 BIGINT")
+    model = fit(counts)
+    total = 3 * largest + 1
+    assert model.n == total
+    found = {r.ngram: r.probability for r in model.probabilities().collect()}
+    assert found == {"a b c": pytest.approx((largest + 1 + largest) / (total * 3)), "a b d": pytest.approx((largest + 1 + largest) / (total * 3))}
