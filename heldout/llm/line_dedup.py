@@ -28,26 +28,33 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(WORDS)).withColumn("id", F.xxhash64("line", F.length("line")))
 
 
-def _half_keys(words: Column) -> Column:
-    """Keys of a line's halves, cut as for a partner of the same length, one word longer, and one shorter."""
-    n = F.size(words)
+def _half_keys(lines: DataFrame, min_words: int) -> DataFrame:
+    """Add ``halves``, keys of a line's halves, cut as for a partner of the same length, one word longer, and one shorter.
+
+    Null for lines of fewer than ``min_words`` words.
+    """
+    line = F.col("line")
+    uneven = line.startswith(" ") | line.endswith(" ")
+    for gap in ("  ", "\t", "\x0b", "\f", "\r"):
+        uneven = uneven | line.contains(gap)
+    even = lines.withColumn("even", F.when(uneven, F.trim(F.regexp_replace(line, SPACES, " "))).otherwise(line))
+    even = even.withColumn("n", F.octet_length("even") - F.octet_length(F.replace("even", F.lit(" "), F.lit(""))) + 1)
 
     def halves(shorter: Column) -> list[Column]:
         first = F.floor(shorter / 2).cast("int")
-        return [F.xxhash64(F.lit(0), shorter, F.slice(words, F.lit(1), first)),
-                F.xxhash64(F.lit(1), shorter, F.slice(words, n - (shorter - first) + 1, shorter - first))]
+        return [F.xxhash64(F.lit(side), shorter, F.call_function("substring_index", F.col("even"), F.lit(" "), words))
+                for side, words in enumerate([first, first - shorter])]
 
-    return F.array(*halves(n), *halves(n - 1))
+    n = F.col("n")
+    return even.withColumn("halves", F.when(n >= min_words, F.array(*halves(n), *halves(n - 1)))).drop("even", "n")
 
 
-def _near_repeats(lines: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``(id)`` of the lines that have an earlier line one word away."""
-    words = lines.select("id", F.regexp_extract_all("line", F.lit(WORDS), F.lit(0)).alias("words")).where(F.size("words") >= min_words)
-    keys = words.select("id", F.explode(_half_keys(F.col("words"))).alias("half"))
+    keys = firsts.select("id", F.col("first.doc").alias("doc"), F.col("first.pos").alias("pos"), F.explode("halves").alias("half"))
     shared = keys.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")
     shared = cut_lineage(shared.select("half"), "shared-halves")
-    ids = cut_lineage(keys.join(shared, "half").select("id").distinct(), "similar-lines")
-    places = cut_lineage(firsts.join(ids, "id").select(F.col("first.doc").alias("doc"), F.col("first.pos").alias("pos"), "id"), "similar-places")
+    places = cut_lineage(keys.join(shared, "half").select("id", "doc", "pos").distinct(), "similar-places")
     texts = cut_lineage(lines.join(places, ["doc", "pos", "id"]).select(
         "id", "doc", "pos", F.regexp_extract_all("line", F.lit(WORDS), F.lit(0)).alias("words")).dropDuplicates(["id"]), "similar-texts")
 
@@ -90,9 +97,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     keyed = docs.withColumns({"lines_removed": F.lit(0)})
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
     lines = _lines(docs.select(doc.alias("doc"), F.xxhash64("text").alias("version"), "text"))
-    firsts = cut_lineage(lines.groupBy("id").agg(F.min(F.struct("doc", "pos")).alias("first")), "first-lines")
-    near = _near_repeats(lines, firsts, min_words).withColumn("near", F.lit(True))
-    verdicts = cut_lineage(firsts.join(near, "id", "left"), "line-verdicts")
+    firsts = _half_keys(lines, min_words).groupBy("id").agg(
+        F.min(F.struct("doc", "pos")).alias("first"), F.count("*").alias("places"), F.any_value("halves").alias("halves"))
+    firsts = cut_lineage(firsts, "first-lines")
+    near = _near_repeats(lines, firsts).withColumn("near", F.lit(True))
+    verdicts = firsts.drop("halves").join(near, "id", "left").where("near OR places > 1")  # others stay
+    verdicts = cut_lineage(verdicts, "line-verdicts")
     removed = lines.select("id", "doc", "version", "pos").join(verdicts, "id").where("near OR first < struct(doc, pos)")
     removed = removed.groupBy("doc", "version").agg(F.collect_set("pos").alias("gone"))
     names = {"doc": "_doc", "version": "_version", "gone": "_gone"}
