@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
-from heldout.llm.words import WordHashes, mix, text_slices, total
+from heldout.llm.words import SLICE_BYTES, WordHashes, mix, text_slices, total
 from heldout.session import cut_lineage
 
 ORDER_COUNTERS = 1 << 20
@@ -38,13 +38,15 @@ LEVEL = 64
 
 
 def _rarity(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the n-grams of each counter occur in all documents."""
+    """How often the n-grams of each counter occur in all documents; texts shorter than one n-gram need no order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(ORDER_COUNTERS, np.int64)
         for part in text_slices(batches):
-            for values in WordHashes(part.column("text"), lower=True).shingle_sets(size):
-                np.add.at(counts, values & np.uint64(ORDER_COUNTERS - 1), 1)
+            words = WordHashes(part.column("text"), lower=True)
+            at = words.window_starts(size)
+            counters = words.sequences(at, at + size) & np.uint64(ORDER_COUNTERS - 1)
+            counts += np.bincount(counters.astype(np.int64), minlength=ORDER_COUNTERS)
         return counts
 
     return total(docs.select("text"), count, ORDER_COUNTERS)
@@ -90,8 +92,9 @@ class PrefixTree:
                 values = sets[i][depth:depth + LEVEL]
                 cells[row, :len(values)] = values
             keys = np.column_stack([node[inside], cells])
-            nodes, first, of = np.unique(keys, axis=0, return_index=True, return_inverse=True)
-            of = of.reshape(-1)
+            as_bytes = keys.view(np.dtype((np.void, keys.itemsize * keys.shape[1]))).reshape(-1)  # compared as a whole
+            _, first, of = np.unique(as_bytes, return_index=True, return_inverse=True)
+            nodes = keys[first]
             most = np.zeros(len(nodes), np.int64)
             np.maximum.at(most, of, self.sizes[inside])
             last = nodes[:, 1:].copy()
@@ -188,14 +191,23 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_s
     first = classes.join(rows.select(F.col("doc_id").alias("class_id"), *key, "rarest"), [*key, "class_id"])
     groups = _candidate_groups(first, percent, block_shingles)
 
+    columns = pa.schema([("leader", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("own", pa.int32()),
+                         ("doc_id", pa.int64()), ("shingles", pa.binary())])
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_bytes = [], 0
         for part in text_slices(batches):
             found = WordHashes(part.column("text"), lower=True).shingle_sets(size)
             for doc, groups, values in zip(part.column("doc_id").to_pylist(), part.column("groups").to_pylist(), found):
-                yield pa.record_batch({
-                    **{c: pa.array([g[c] for g in groups], t) for c, t in (("leader", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("own", pa.int32()))},
-                    "doc_id": pa.array([doc] * len(groups), pa.int64()), "shingles": pa.array([values.tobytes()] * len(groups), pa.binary()),
-                })
+                shingles = values.tobytes()
+                for group in groups:
+                    held.append({**group, "doc_id": doc, "shingles": shingles})
+                    held_bytes += len(shingles)
+                    if held_bytes >= SLICE_BYTES:
+                        yield pa.RecordBatch.from_pylist(held, columns)
+                        held, held_bytes = [], 0
+        if held:
+            yield pa.RecordBatch.from_pylist(held, columns)
 
     def link(group: pa.Table) -> pa.Table:
         values = [np.frombuffer(v, np.uint64) for v in group.column("shingles").to_pylist()]
