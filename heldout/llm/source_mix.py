@@ -86,7 +86,7 @@ def mix_sources(docs: DataFrame, levels: list[str], weights: dict[tuple, float],
     so_far = Window.partitionBy(*names).orderBy("_bucket")
     buckets = rows.groupBy(*names, "_bucket", "_rest").agg(F.sum("n_words").alias("_size"))
     buckets = buckets.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size")).where("_before < _rest")
-    edge = buckets.where("_before + _size > _rest").select(*names, "_bucket", "_before")
+    edge = buckets.where("_before + _size >= _rest").select(*names, "_bucket", "_before")
     light = rows.select(*names, "_bucket", "_order", "n_words", "_rest").join(edge, [*names, "_bucket"])
     inside = Window.partitionBy(*names, "_bucket").orderBy("_order").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ends = light.withColumn("_upto", F.col("_before") + F.sum("n_words").over(inside)).where("_upto >= _rest")

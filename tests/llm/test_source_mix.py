@@ -32,6 +32,13 @@ def test_words_of_each_source_match_the_budget(frame):
         assert total[leaf] == pytest.approx(tokens, abs=10)
 
 
+def test_budget_that_ends_with_a_document_is_used_up(frame):
+    docs = frame([(i, "w " * 10, "en", "a") for i in range(40)])
+    for share, max_epochs in ((0.5, 1), (1.5, 4)):
+        got = mix_sources(docs, ["lang"], {}, share, max_epochs).collect()
+        assert sum(r.n_words * r.epochs for r in got) == share * 400
+
+
 def test_odd_rows(odd, extra, frame):
     for docs in (odd, extra):
         got = mix_sources(docs, ["lang", "source"], {}, 1.0, 1).collect()
