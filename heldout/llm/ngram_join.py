@@ -11,7 +11,8 @@
 4. In each group the ordered sets are stored in a prefix tree. Sets are looked
    up in it, sharing the partial overlap of common beginnings and leaving a
    subtree as soon as its remaining length cannot reach the threshold.
-5. The links found join the classes into components.
+   Classes can meet in several groups; their pair counts in the first of these.
+5. The pairs found are listed, or counted per document and joined into components.
 
 The rarity order comes from a fixed number of counters over all documents. Two
 n-grams may share a counter; that changes the order and so the work, never the
@@ -21,7 +22,7 @@ result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ from heldout.session import cut_lineage
 ORDER_COUNTERS = 1 << 20
 BLOCK_SHINGLES = 1 << 20
 LEVEL = 64
+SET_KEY = ["n_shingles", "print_a", "print_b"]
 
 
 def _rarity(docs: DataFrame, size: int) -> np.ndarray:
@@ -132,32 +134,88 @@ class PrefixTree:
         return np.concatenate([np.zeros(0, np.int64), *found])
 
 
-def link_group(ids: np.ndarray, sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that join every similar pair of a group; ``block`` says which of two blocks a set is in.
+class Group:
+    """Classes compared with one another: ``ids`` in order, how many documents each stands for, and their similar pairs.
 
-    With two blocks only pairs across them are looked for; the pairs within a
-    block have a group of their own. Sets already joined add no further link.
+    ``earlier`` names, for each row, the groups before this one that its class
+    is in. With ``across``, only pairs of sets from different blocks are looked
+    for; the pairs within a block have a group of their own.
     """
-    ordered, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    sets = np.split(flat.reshape(-1), np.cumsum([len(s) for s in sets])[:-1])
-    across = block.min() != block.max()
-    stored = np.flatnonzero(block == block.max())
-    probes = np.flatnonzero(block == block.min())
-    tree, present = PrefixTree([sets[i] for i in stored], len(ordered)), np.zeros(len(ordered) + 1, bool)
-    component, links = np.arange(len(ids)), []
-    for probe in probes:
-        if not across and (component == component[0]).all():
-            break
-        for other in stored[tree.similar(sets[probe], present, percent)]:
-            if component[other] != component[probe]:
-                links.append((int(ids[probe]), int(ids[other])))
-                component[component == component[other]] = component[probe]
-    return links
+
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, sets: list[np.ndarray], block: np.ndarray, earlier: list[np.ndarray],
+                 across: bool, percent: int):
+        self.ids, first, self.of = np.unique(ids, return_index=True, return_inverse=True)
+        self.copies, self.across, self.percent = copies[first], across, percent
+        ordered, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sets = np.split(flat.reshape(-1), np.cumsum([len(s) for s in sets])[:-1])
+        self.n_values = len(ordered)
+        self.is_probe = block == block.min() if across else np.ones(len(ids), bool)
+        self.is_stored = ~self.is_probe if across else self.is_probe
+        groups, self.met = np.unique(np.concatenate([earlier[i] for i in first]), return_inverse=True)
+        self.met_cuts = np.concatenate([[0], np.cumsum([len(earlier[i]) for i in first])])
+        self.marked = np.zeros(len(groups), bool)
+
+    def _new_to(self, one: int) -> np.ndarray:
+        """Whether each class is in no earlier group together with class ``one``."""
+        own = self.met[self.met_cuts[one]:self.met_cuts[one + 1]]
+        self.marked[own] = True
+        seen = np.concatenate([[0], np.cumsum(self.marked[self.met])])[self.met_cuts]
+        self.marked[own] = False
+        return seen[1:] == seen[:-1]
+
+    def pairs(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Places in ``ids`` of a class and of its similar classes; each pair comes once, and in one group only."""
+        stored = np.flatnonzero(self.is_stored)
+        if not len(stored):
+            return
+        tree, present = PrefixTree([self.sets[i] for i in stored], self.n_values), np.zeros(self.n_values + 1, bool)
+        held = np.zeros(len(self.ids), bool)
+        held[self.of[stored]] = True
+        rows = np.flatnonzero(self.is_probe)
+        rows = rows[np.argsort(self.of[rows], kind="stable")]
+        for same in np.split(rows, np.flatnonzero(np.diff(self.of[rows])) + 1):
+            one = self.of[same[0]]
+            wanted = held & self._new_to(one)
+            wanted[one if self.across else slice(one + 1)] = False
+            if wanted.any():
+                found = np.concatenate([tree.similar(self.sets[i], present, self.percent) for i in same])
+                others = np.unique(self.of[stored[found]])
+                others = others[wanted[others]]
+                if len(others):
+                    yield one, others
+
+
+def list_pairs(group: Group) -> Iterator[pa.RecordBatch]:
+    """Every similar pair of a group as ``(a, b)``, the smaller id first."""
+    for one, others in group.pairs():
+        ends = group.ids[one], group.ids[others]
+        yield pa.record_batch({"a": pa.array(np.minimum(*ends)), "b": pa.array(np.maximum(*ends))})
+
+
+def count_pairs(group: Group) -> Iterator[pa.RecordBatch]:
+    """How many documents each class of a group is similar to, and links that join its similar classes.
+
+    A count is a row ``(a, null, n)``, a link a row ``(a, b, 0)``. Classes
+    already joined need no further link.
+    """
+    near, component, links = np.zeros(len(group.ids), np.int64), np.arange(len(group.ids)), []
+    for one, others in group.pairs():
+        near[one] += group.copies[others].sum()
+        near[others] += group.copies[one]
+        for other in others[component[others] != component[one]]:
+            if component[other] != component[one]:
+                links.append((one, other))
+                component[component == component[other]] = component[one]
+    counted, (a, b) = np.flatnonzero(near), np.array(links, np.int64).reshape(-1, 2).T
+    yield pa.record_batch({
+        "a": pa.array(group.ids[np.concatenate([counted, a])]),
+        "b": pa.concat_arrays([pa.nulls(len(counted), pa.int64()), pa.array(group.ids[b])]),
+        "n": pa.array(np.concatenate([near[counted], np.zeros(len(a), np.int64)]))})
 
 
 def _candidate_groups(classes: DataFrame, percent: int, block_shingles: int) -> DataFrame:
-    """``(class_id, groups)``: where each class is compared, as (leader, i, j, own block)."""
-    listed = classes.select("class_id", "n_shingles", F.explode("rarest").alias("shingle"))
+    """``(class_id, groups)``: where each class is compared, as (leader, i, j, own block, documents of the class)."""
+    listed = classes.select("class_id", "n_shingles", "n_copies", F.explode("rarest").alias("shingle"))
     shared = listed.groupBy("shingle").agg(F.min("class_id").alias("first"), F.max("class_id").alias("last"))
     shared = cut_lineage(shared.where("first < last").select("shingle"), "shared-ngrams")
     # sets alike enough differ in size by less than one step, so each is listed under its own step and the next
@@ -165,62 +223,96 @@ def _candidate_groups(classes: DataFrame, percent: int, block_shingles: int) ->
     listed = cut_lineage(listed.join(shared, "shingle").withColumn("step", F.explode(F.array(step, step + 1))), "listed-ngrams")
     leaders = listed.groupBy("shingle", "step").agg(F.min("class_id").alias("leader"), F.max("class_id").alias("last"))
     leaders = cut_lineage(leaders.where("leader < last").drop("last"), "leaders")
-    members = cut_lineage(listed.join(leaders, ["shingle", "step"]).select("leader", "class_id", "n_shingles").distinct(), "members")
+    members = cut_lineage(listed.join(leaders, ["shingle", "step"]).select("leader", "class_id", "n_shingles", "n_copies").distinct(), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("n"))
     own = F.pmod(F.xxhash64("class_id"), F.col("n")).cast("int")
-    pairs = F.expr("transform(sequence(0, n - 1), x -> struct(leader, least(x, own) AS i, greatest(x, own) AS j, own))")
+    pairs = F.expr("transform(sequence(0, n - 1), x -> struct(leader, least(x, own) AS i, greatest(x, own) AS j, own, n_copies))")
     groups = members.join(cut_lineage(blocks, "blocks"), "leader").withColumn("own", own).select("class_id", F.explode(pairs).alias("group"))
     return groups.groupBy("class_id").agg(F.collect_list("group").alias("groups"))
 
 
-def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
-
-    ``docs`` has doc_id and text; other columns are ignored. Letters A-Z are
-    lower-cased and words are runs of anything but ASCII white space. Returns
-    one row per input row: doc_id, n_shingles, and component_id, the smallest
-    doc_id that links lead to. A text of fewer than ``size`` words is one
-    n-gram; an empty or null text has none and is linked with nothing. Rows
-    with a null id have the component of their copies, else null. Rows with
-    the same id count as one document. An empty table gives an empty result.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+def _set_classes(docs: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``_shingle_rows``, and the classes of equal sets with their first id and number of ids."""
     rows = cut_lineage(_shingle_rows(docs, size, percent), "ngram-sets")
-    key = ["n_shingles", "print_a", "print_b"]
-    classes = cut_lineage(rows.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("class_id")), "ngram-classes")
-    first = classes.join(rows.select(F.col("doc_id").alias("class_id"), *key, "rarest"), [*key, "class_id"])
-    groups = _candidate_groups(first, percent, block_shingles)
+    classes = rows.where("n_shingles > 0").groupBy(*SET_KEY).agg(F.min("doc_id").alias("class_id"), F.count_distinct("doc_id").alias("n_copies"))
+    return rows, cut_lineage(classes, "ngram-classes")
 
-    columns = pa.schema([("leader", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("own", pa.int32()),
-                         ("doc_id", pa.int64()), ("shingles", pa.binary())])
+
+def _compare(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, percent: int, block_shingles: int,
+             result: Callable[[Group], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``result`` makes of each group of classes that may be similar."""
+    first = classes.join(rows.select(F.col("doc_id").alias("class_id"), *SET_KEY, "rarest"), [*SET_KEY, "class_id"])
+    groups = _candidate_groups(first, percent, block_shingles)
+    columns = pa.schema([("leader", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("own", pa.int32()), ("n_copies", pa.int64()),
+                         ("doc_id", pa.int64()), ("earlier", pa.binary()), ("shingles", pa.binary())])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, held_bytes = [], 0
         for part in text_slices(batches):
             found = WordHashes(part.column("text"), lower=True).shingle_sets(size)
             for doc, groups, values in zip(part.column("doc_id").to_pylist(), part.column("groups").to_pylist(), found):
-                shingles = values.tobytes()
+                shingles, leaders = values.tobytes(), np.unique([group["leader"] for group in groups])
                 for group in groups:
-                    held.append({**group, "doc_id": doc, "shingles": shingles})
-                    held_bytes += len(shingles)
+                    earlier = leaders[:np.searchsorted(leaders, group["leader"])].tobytes()
+                    held.append({**group, "doc_id": doc, "earlier": earlier, "shingles": shingles})
+                    held_bytes += len(shingles) + len(earlier)
                     if held_bytes >= SLICE_BYTES:
                         yield pa.RecordBatch.from_pylist(held, columns)
                         held, held_bytes = [], 0
         if held:
             yield pa.RecordBatch.from_pylist(held, columns)
 
-    def link(group: pa.Table) -> pa.Table:
-        values = [np.frombuffer(v, np.uint64) for v in group.column("shingles").to_pylist()]
-        found = link_group(group.column("doc_id").to_numpy(), values, group.column("own").to_numpy(), percent)
-        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        ids, copies, own, i, j = (group.column(c).to_numpy() for c in ("doc_id", "n_copies", "own", "i", "j"))
+        if own.min() == own.max() and i[0] != j[0]:
+            return  # one of the two blocks is empty
+        values, earlier = ([np.frombuffer(v, t) for v in group.column(c).to_pylist()] for c, t in (("shingles", np.uint64), ("earlier", np.int64)))
+        yield from result(Group(ids, copies, values, own, earlier, bool(i[0] != j[0]), percent))
 
     placed = docs.join(groups.withColumnRenamed("class_id", "doc_id"), "doc_id").mapInArrow(
-        sets, "leader BIGINT, i INT, j INT, own INT, doc_id BIGINT, shingles BINARY")
-    components = connected_components(placed.groupBy("leader", "i", "j").applyInArrow(link, "a BIGINT, b BIGINT"))
-    of_class = cut_lineage(classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        *key, F.coalesce("component", "class_id").alias("component_id")), "class-components")
-    return rows.select("doc_id", *key).join(of_class, key, "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        sets, "leader BIGINT, i INT, j INT, own INT, n_copies BIGINT, doc_id BIGINT, earlier BINARY, shingles BINARY")
+    return placed.groupBy("leader", "i", "j").applyInArrow(compare, schema)
+
+
+def similar_pairs(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Every pair ``(a, b)``, a < b, of different n-gram sets with a Jaccard similarity of ``percent`` / 100 or more.
+
+    A set is named by the smallest doc_id that has it, the ``class_id`` of
+    ``similar_documents``, so exact copies don't multiply the pairs.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _compare(docs, *_set_classes(docs, size, percent), size, percent, block_shingles, list_pairs, "a BIGINT, b BIGINT")
+
+
+def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Group documents whose word n-gram sets have a Jaccard similarity of ``percent`` / 100 or more.
+
+    ``docs`` has doc_id and text; other columns are ignored. Letters A-Z are
+    lower-cased and words are runs of anything but ASCII white space. Returns
+    one row per input row: doc_id, n_shingles, component_id, the smallest
+    doc_id that links lead to, class_id, the smallest doc_id with the same set,
+    and n_links, the number of other doc_ids similar to this one, exact copies
+    included. A text of fewer than ``size`` words is one n-gram; an empty or
+    null text has none and is linked with nothing. Rows with a null id have the
+    component and links of their copies, else null. Rows with the same id count
+    as one document and should have the same text. An empty table gives an
+    empty result.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows, classes = _set_classes(docs, size, percent)
+    found = cut_lineage(_compare(docs, rows, classes, size, percent, block_shingles, count_pairs, "a BIGINT, b BIGINT, n BIGINT"), "similar")
+    components = connected_components(found.select("a", "b")).withColumnRenamed("node", "class_id")
+    near = found.where("b IS NULL").groupBy(F.col("a").alias("class_id")).agg(F.sum("n").alias("n_near"))
+    of_class = cut_lineage(classes.join(components, "class_id", "left").join(near, "class_id", "left").select(
+        *SET_KEY, "class_id", F.coalesce("component", "class_id").alias("component_id"),
+        F.when(F.col("class_id").isNotNull(), F.col("n_copies") + F.coalesce("n_near", F.lit(0))).alias("n_alike")), "class-components")
+    has_set = F.col("n_shingles") > 0
+    itself = F.col("doc_id").isNotNull().cast("long")
+    return rows.select("doc_id", *SET_KEY).join(of_class, SET_KEY, "left").select(
+        "doc_id", "n_shingles", F.when(has_set, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(has_set, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
+        F.when(has_set, F.col("n_alike") - itself).otherwise(0).alias("n_links"))
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -36,8 +36,9 @@ def is_held_out() -> Column:
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Groups of documents whose sets of 3-word shingles are alike by 0.9 or more."""
-    return ngram_join.similar_documents(_table(spark, tables_dir, "documents"), size=3, percent=90)
+    """Groups of documents whose sets of 3-word shingles are alike by 0.9 or more, and how many others each is alike."""
+    rows = ngram_join.similar_documents(_table(spark, tables_dir, "documents"), size=3, percent=90)
+    return rows.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

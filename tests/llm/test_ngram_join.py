@@ -9,11 +9,16 @@ import pytest
 from heldout.llm import ngram_join
 
 
-def brute_force(rows, size, percent):
+def ngram_sets(rows, size):
     sets = {}
     for doc, text, *_ in rows:
         words = (text or "").encode().lower().split()
         sets[doc] = {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+    return sets
+
+
+def brute_force(rows, size, percent):
+    sets = ngram_sets(rows, size)
     component = {d: d for d in sets}
 
     def top(d):
@@ -50,6 +55,21 @@ def test_components_equal_those_of_all_pairs(frame, size, percent, block):
     assert got == brute_force(rows, size, percent)
 
 
+@pytest.mark.parametrize("block", [1 << 20, 1500])
+def test_every_similar_pair_is_listed_and_counted_once(frame, block):
+    rows = edited_copies(4)
+    rows += [(2000 + i, rows[i][1], "en", "a") for i in range(0, 60, 2)] + rows[:3]  # exact copies, and repeated rows
+    sets = ngram_sets(rows, 3)
+    alike = {(a, b) for a in sets for b in sets if a != b and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])}
+    got = ngram_join.similar_documents(frame(rows), 3, 90, block).collect()
+    assert {r.doc_id: r.n_links for r in got} == {d: sum(a == d for a, _ in alike) for d in sets}
+    first = {d: min(e for e in sets if sets[e] == sets[d]) for d in sets}
+    assert {r.doc_id: r.class_id for r in got} == first
+    pairs = sorted(map(tuple, ngram_join.similar_pairs(frame(rows), 3, 90, block).collect()))
+    assert pairs == sorted({(first[a], first[b]) for a, b in alike if first[a] < first[b]})
+    assert len(pairs) > 100
+
+
 def test_odd_rows(odd, extra, frame):
     for docs in (odd, extra):
         got = sorted(ngram_join.similar_documents(docs, 3, 90).collect(), key=str)
@@ -57,5 +77,6 @@ def test_odd_rows(odd, extra, frame):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {
             7: (0, 7), 3: (0, 3), 5: (0, 5), 9: (1, 9), 11: (1, 9), 2: (1, 2), 4: (1, 2), None: (3, None),
             12: (3, 12), 13: (1, 13), 14: (1, 14)}
+        assert {r.doc_id: r.n_links for r in got} == {7: 0, 3: 0, 5: 0, 9: 1, 11: 1, 2: 1, 4: 1, None: None, 12: 0, 13: 0, 14: 0}
     assert ngram_join.similar_documents(frame([])).collect() == []
     assert sorted(ngram_join.keep_one_of_each_group(extra).select("doc_id").toPandas().doc_id.dropna()) == [2, 3, 5, 7, 9, 12, 13, 14]
