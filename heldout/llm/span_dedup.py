@@ -13,11 +13,15 @@ equal texts are cut into equal paths, wherever they stand.
    them expands it into its windows, and those are compared.
 4. Each document looks up its own paths and windows by their place in the text
    and removes the words that they cover.
+
+Different words can have the same 64-bit hash. Paths and windows are therefore
+known by a key that also holds a cryptographic digest of their words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import compress
 
 import numpy as np
@@ -25,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heldout.llm.piece_cache import ragged
 from heldout.llm.words import WordHashes, text_slices
 from heldout.session import cut_lineage
 
 WINDOW = 50
 SEED = 20
+KEY = np.dtype([("hash", np.int64), ("digest", "V16")])
 
 
 class Paths:
@@ -39,6 +45,11 @@ class Paths:
         self.words = words = WordHashes(texts)
         self.starts = words.window_starts(window)
         self.window = window
+        lengths = words.ends - words.starts + 1
+        self.at = np.concatenate([[0], np.cumsum(lengths)])  # where each word begins in ``text``
+        text = np.append(words.data, np.uint8(32))[ragged(words.starts, lengths)]
+        text[self.at[1:] - 1] = 32
+        self.text = text.tobytes()
         if not len(self.starts):
             self.first = self.last = self.seed = self.hash = self.row = np.zeros(0, np.int64)
             return
@@ -58,6 +69,28 @@ class Paths:
         """A hash of each window, in the order of ``starts``."""
         return words_as_keys(self.words.sequences(self.starts, self.starts + self.window))
 
+    def keys(self, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> list[bytes]:
+        """The key of the words in windows ``first[i]`` to ``last[i]``, whose hash is ``hashes[i]``."""
+        spans = zip(hashes.tolist(), self.at[first].tolist(), self.at[last + self.window].tolist())
+        return [h.to_bytes(8, "little", signed=True) + blake2b(self.text[a:b], digest_size=16).digest() for h, a, b in spans]
+
+    def among(self, keys: pa.Array, hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Which of the word ranges have one of ``keys``; only those with a known hash need a digest."""
+        known = set(keys.to_pylist())
+        hit = np.isin(hashes, np.frombuffer(b"".join(known), KEY)["hash"])
+        at = np.flatnonzero(hit)
+        hit[at] = [key in known for key in self.keys(hashes[at], first[at], last[at])]
+        return hit
+
+
+def _distinct(docs: pa.Array, rows: np.ndarray, keys: list[bytes]) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Where each row has a key first, with the row's document and the key."""
+    once = {}
+    for i, pair in enumerate(zip(rows.tolist(), keys)):
+        once.setdefault(pair, i)
+    at = np.fromiter(once.values(), np.int64, len(once))
+    return at, docs.take(pa.array(rows[at])), pa.array([key for _, key in once], pa.binary())
+
 
 def words_as_keys(hashes: np.ndarray) -> np.ndarray:
     """Window hashes, kept apart from path hashes of the same words."""
@@ -68,11 +101,10 @@ def _path_rows(docs: DataFrame, window: int, seed: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             paths = Paths(part.column("text"), window, seed)
-            _, once = np.unique(np.stack([paths.row, paths.hash], 1), axis=0, return_index=True)
-            yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(paths.row[once])),
-                                   "seed": pa.array(paths.seed[once]), "path": pa.array(paths.hash[once])})
+            at, doc_ids, keys = _distinct(part.column("doc_id"), paths.row, paths.keys(paths.hash, paths.first, paths.last))
+            yield pa.record_batch({"doc_id": doc_ids, "seed": pa.array(paths.seed[at]), "path": keys})
 
-    return docs.mapInArrow(rows, "doc_id BIGINT, seed BIGINT, path BIGINT")
+    return docs.mapInArrow(rows, "doc_id BIGINT, seed BIGINT, path BINARY")
 
 
 def _branching_windows(docs: DataFrame, firsts: DataFrame, window: int, seed: int) -> DataFrame:
@@ -88,12 +120,13 @@ def _branching_windows(docs: DataFrame, firsts: DataFrame, window: int, seed: in
             wanted = np.zeros(len(paths.row), bool)
             for row in range(part.num_rows):
                 own = slice(*np.searchsorted(paths.row, [row, row + 1]))
-                wanted[own] = np.isin(paths.hash[own], lists[row].values.to_numpy())
+                wanted[own] = paths.among(lists[row].values, paths.hash[own], paths.first[own], paths.last[own])
             taken = np.repeat(wanted, paths.last - paths.first + 1)
-            keys = np.unique(np.stack([paths.words.row_of(paths.starts[taken]), paths.windows()[taken]], 1), axis=0)
-            yield pa.record_batch({"doc_id": part.column("doc_id").take(pa.array(keys[:, 0])), "key": pa.array(keys[:, 1])})
+            starts = paths.starts[taken]
+            _, doc_ids, keys = _distinct(part.column("doc_id"), paths.words.row_of(starts), paths.keys(paths.windows()[taken], starts, starts))
+            yield pa.record_batch({"doc_id": doc_ids, "key": keys})
 
-    windows = cut_lineage(docs.join(wanted, "doc_id").mapInArrow(rows, "doc_id BIGINT, key BIGINT"), "windows")
+    windows = cut_lineage(docs.join(wanted, "doc_id").mapInArrow(rows, "doc_id BIGINT, key BINARY"), "windows")
     shared = windows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     return windows.join(cut_lineage(shared.select("key", "first"), "shared-windows"), "key").where("first < doc_id").select("doc_id", "key")
 
@@ -129,10 +162,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW, seed: int = SEE
                 n_words.append(len(words))
                 if lists[row].is_valid and len(words) >= window:
                     own = slice(*np.searchsorted(paths.row, [row, row + 1]))
-                    keys = lists[row].values.to_numpy()
+                    keys = lists[row].values
                     start = paths.words.rows[row]
                     at = slice(*np.searchsorted(paths.starts, [start, start + len(words)]))
-                    hit = np.isin(windows[at], keys) | np.repeat(np.isin(paths.hash[own], keys), paths.last[own] - paths.first[own] + 1)
+                    hit = paths.among(keys, windows[at], paths.starts[at], paths.starts[at])
+                    whole = paths.among(keys, paths.hash[own], paths.first[own], paths.last[own])
+                    hit |= np.repeat(whole, paths.last[own] - paths.first[own] + 1)
                     edges = np.zeros(len(words) + 1, np.int64)
                     edges[:len(hit)] += hit
                     edges[window:window + len(hit)] -= hit

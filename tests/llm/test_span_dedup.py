@@ -41,6 +41,17 @@ def test_equals_direct_search(frame):
         assert got == brute_force(rows, window)
 
 
+def test_different_words_with_equal_hashes_stay(frame):
+    # Made-up words: a polynomial hash modulo 2**64 can't tell this pattern from its opposite.
+    signs = [i.bit_count() % 2 for i in range(2048)]
+    one, other = ("".join(pair[s] for s in signs) for pair in ("ab", "ba"))
+    around = [f"w{i}" for i in range(60)]
+    rows = [(doc, " ".join([*around[:30], word, *around[30:]]), "en", "a") for doc, word in ((1, one), (2, other), (3, other))]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in remove_repeated_spans(frame(rows)).collect()}
+    assert got == brute_force(rows, 50)
+    assert [got[doc][1] for doc in (1, 2, 3)] == [0, 0, 61]
+
+
 def test_odd_rows(odd, extra, frame):
     for docs in (odd, extra, odd.union(odd)):
         got = remove_repeated_spans(docs).collect()
