@@ -73,26 +73,48 @@ def independent_pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return starts, np.append(starts[1:], len(data))
 
 
-def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
+def character_offsets(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first character of each token in its text, and the one after its last.
+
+    ``lengths`` are the tokens' bytes; text i is ``data[offsets[i]:offsets[i + 1]]``
+    and has tokens ``cuts[i]`` to ``cuts[i + 1]``.
+    """
+    ends = np.cumsum(lengths)
+    if lengths.sum() != len(data):
+        raise ValueError("the vocabulary lacks a byte of the text, so its tokens have no place there")
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # begun before each byte
+    before = np.repeat(characters[offsets[:-1]], np.diff(cuts))
+    return characters[ends - lengths + 1] - 1 - before, characters[ends] - before
+
+
+def encode_documents(docs: DataFrame, ranks_file: str, with_offsets: bool = False) -> DataFrame:
     """``(doc_id, ids ARRAY<INT>)`` of each document's whole text, without special tokens.
 
     A null or empty text has no ids. Columns other than doc_id and text are
-    ignored; repeated rows and null ids stay as they are.
+    ignored; repeated rows and null ids stay as they are. ``with_offsets`` adds
+    the arrays ``starts`` and ``ends``: token i comes from the characters
+    ``text[starts[i]:ends[i]]``, counted in code points. Tokens that share a
+    character all cover it.
     """
     ranks = read_ranks(ranks_file)
     tokens, key = docs.sparkSession.sparkContext.broadcast(ranks), hashlib.sha256(b"\n".join(map(base64.b64encode, ranks))).hexdigest()
 
+    columns = ["ids", "starts", "ends"] if with_offsets else ["ids"]
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token_bytes = np.array([len(t) for t in tokens.value]) if with_offsets else None
         cache = worker_cache(key, lambda: build_tokenizer(tokens.value))
         for part in text_slices(batches):
             data, offsets = text_bytes(part.column("text"))
             starts, ends = independent_pieces(data, offsets)
             ids, lengths = cache(data, starts, ends)
             cuts = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, offsets)]
-            yield pa.record_batch({"doc_id": part.column("doc_id"),
-                                   "ids": pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(ids.astype(np.int32)))})
+            values = [ids, *character_offsets(data, offsets, cuts, token_bytes[ids])] if with_offsets else [ids]
+            yield pa.record_batch({"doc_id": part.column("doc_id"), **{
+                c: pa.ListArray.from_arrays(cuts.astype(np.int32), pa.array(v.astype(np.int32))) for c, v in zip(columns, values)}})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id BIGINT, ids ARRAY<INT>")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.mapInArrow(encode, ", ".join(["doc_id BIGINT", *[f"{c} ARRAY<INT>" for c in columns]]))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: str) -> DataFrame:

@@ -31,6 +31,23 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(frame, rows):
     assert {r.doc_id: (r.ids, bytes(r.decoded)) for r in got} == {d: (reference.encode_ordinary(t), t.encode()) for d, t, *_ in rows}
 
 
+def test_offsets_lead_to_the_characters_of_each_token(frame, rows):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens, split = byte_bpe.read_ranks(path), 0
+    texts = {d: t for d, t, *_ in rows} | {1000: "a\U0001f9ff\U00013080 \u0f04b", 1001: "", 1002: None}
+    got = byte_bpe.encode_documents(frame([(d, t, "en", "a") for d, t in texts.items()]), path, with_offsets=True).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        owner = [i for i, c in enumerate(texts[r.doc_id] or "") for _ in c.encode()]  # the character of each byte
+        at, wanted = 0, []
+        for token in (tokens[i] for i in r.ids):
+            wanted.append((owner[at], owner[at + len(token) - 1] + 1))
+            at += len(token)
+        assert list(zip(r.starts, r.ends)) == wanted and at == len(owner)
+        split += sum(a[1] > b[0] for a, b in zip(wanted, wanted[1:]))
+    assert split > 0  # some characters are spread over several tokens
+
+
 def test_token_files_hold_the_ids_in_document_order(spark, frame, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, at = Tokenizer.from_file(path), 0
