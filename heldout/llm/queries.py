@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm import byte_bpe, fingerprints, line_dedup, ngram_join, quality_rules, source_mix, span_dedup, token_files, toxicity
+from heldout.llm import byte_bpe, fingerprints, line_dedup, ngram_join, quality_rules, source_mix, span_dedup, token_alignment, token_files, toxicity
 from heldout.session import fresh_folder
 
 END_OF_TEXT = 1
@@ -114,3 +114,11 @@ def training_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's text without the lines that an earlier place has, up to one word."""
     return line_dedup.remove_repeated_lines(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def token_alignment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its linked pairs are in the corpus."""
+    docs, postings = token_alignment.align_documents(
+        _table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
+    return token_alignment.score_documents(docs, postings).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
