@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm import byte_bpe, fingerprints, line_dedup, ngram_join, quality_rules, source_mix, span_dedup, token_alignment, token_files, toxicity
+from heldout.llm import byte_bpe, fingerprints, language_model, line_dedup, ngram_join, quality_rules, source_mix, span_dedup, token_alignment, token_files, toxicity
 from heldout.session import fresh_folder
 
 END_OF_TEXT = 1
@@ -122,3 +122,10 @@ def token_alignment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"), vocabulary_file("piece_bpe_32k.model"))
     return token_alignment.score_documents(docs, postings).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logarithms of each document's probability by single words and by a bigram model; a tenth of all documents isn't learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    rows = language_model.score_texts(_table(spark, tables_dir, "documents"), ~held_out)
+    return rows.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
