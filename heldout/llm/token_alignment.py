@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -29,7 +30,7 @@ from heldout.session import cut_lineage
 BLOCK_BYTES = 16 << 20
 BLOCK_ROWS = 1 << 16
 # Aligned pieces that a Python worker remembers.
-MAX_PIECES = 200_000
+MAX_PIECES = 500_000
 
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No token of either kind reaches over a space that follows something other than white space.
@@ -88,9 +89,10 @@ class Aligner:
             j = place.get(end)
             if j is not None:
                 groups.append(f"{','.join(map(str, a[i0:i + 1]))}|{','.join(map(str, b[j0:j + 1]))}")
-                pairs.append(a[i] << 32 | b[j])
+                pairs += b[j], a[i]
                 i0, j0 = i + 1, j + 1
-        return len(a), len(b), len(groups), ";".join(groups), pairs
+        # no lists in it, so Python's garbage collector needn't go through what is remembered
+        return len(a), len(b), len(groups), ";".join(groups), struct.pack(f"<{len(pairs)}I", *pairs)
 
     def __call__(self, text: str) -> list[tuple] | None:
         """The aligned pieces of a text, in order; None if a tokenizer doesn't give the text back."""
@@ -149,7 +151,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> t
                     aligned = aligner(text.as_py()) if text.is_valid and text.as_py() else None
                     counts, digest = [0, 0, 0, 0], ""
                     if aligned:
-                        pairs, times = np.unique(np.array([x for p in aligned for x in p[4]], np.int64), return_counts=True)
+                        pairs, times = np.unique(np.frombuffer(b"".join([p[4] for p in aligned]), "<i8"), return_counts=True)
                         linked.append((pairs, np.full(len(pairs), row), times))
                         counts = [*(sum(p[i] for p in aligned) for i in range(3)), int(times.sum())]
                         digest = hashlib.sha256(";".join([p[3] for p in aligned]).encode()).hexdigest()
