@@ -114,11 +114,9 @@ class DeletedEstimate:
         )
 
     def long_parameters(self) -> DataFrame:
-        """(ngram, param, value): four rows per n-gram, tagged NR0, NR1, TR01, TR10."""
-        return self._with_classes().select(
-            "ngram",
-            F.expr("stack(4, 'NR0', nr0, 'NR1', nr1, 'TR01', CAST(tr01 AS BIGINT), 'TR10', CAST(tr10 AS BIGINT)) AS (param, value)"),
-        )
+        """(ngram, param, value): four rows per n-gram, tagged NR0, NR1, TR01, TR10; values are decimals."""
+        tagged = ", ".join(f"'{tag}', CAST({tag} AS {WIDE})" for tag in PARAMS)
+        return self._with_classes().select("ngram", F.expr(f"stack(4, {tagged}) AS (param, value)"))
 
 
 def fit(counts: DataFrame, materialized: bool = False, broadcast_rows: int = BROADCAST_CLASS_ROWS) -> DeletedEstimate:

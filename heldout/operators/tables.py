@@ -29,13 +29,14 @@ def file_system(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _new_attempt(folder: str) -> str:
+def new_attempt(folder: str) -> str:
+    """A path under ``folder`` for one attempt at writing it; later attempts sort after it."""
     return f"{folder}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_once(df: DataFrame, folder: str) -> str:
     """Write ``df`` as a new attempt under ``folder`` and return its path."""
-    path = _new_attempt(folder)
+    path = new_attempt(folder)
     df.write.parquet(path)
     return path
 
@@ -109,14 +110,14 @@ def merge_into_keyed_table(spark: SparkSession, path: str, rows: DataFrame, keys
         merged = spark.read.schema(schema).parquet(snapshots[str(max(base))]).unionByName(rows)
     if version is None:
         version = max((int(v) for v in snapshots), default=-1) + 1
-    out = _new_attempt(f"{path}/v={version}")
+    out = new_attempt(f"{path}/v={version}")
     latest_per_key(merged, keys, order_col).write.parquet(out)
     return spark.read.schema(schema).parquet(out)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt of ``path/batch=<id>``."""
-    df.write.parquet(_new_attempt(f"{path}/batch={batch_id}"))
+    df.write.parquet(new_attempt(f"{path}/batch={batch_id}"))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, after: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heldout.functions.text import before_first_tab, token_count
+from heldout.functions.text import before_first_tab, first_tokens, token_count
 from heldout.operators.corpus import DEFAULT_SEED, MIN_TOKENS, fold_of, kept_records, parse_ngram_records
 from heldout.operators.estimation import (
     class_table,
@@ -22,7 +22,12 @@ from heldout.operators.estimation import (
     unpivot_contributions as unpivot,
 )
 from heldout.operators.interpolation import interpolated_model
-from heldout.operators.ranking import split_prefix_word as split_ngram, top_k_continuations as top_k, with_prefix_word
+from heldout.operators.ranking import (
+    rank_all_within_prefix,
+    split_prefix_word as split_ngram,
+    top_k_continuations as top_k,
+    with_prefix_word,
+)
 from heldout.plans.model import _raw, _stop_words, corpus_fold_counts
 from heldout.session import cut_lineage
 from heldout.sources.stages import parse_count_lines, parse_param_lines, parse_probability_lines, summed_counts
@@ -251,8 +256,8 @@ def prefix_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _usable_saved_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_probability_lines(read_table(spark, tables_dir, "probability_lines"))
+def _usable_saved_probabilities(spark: SparkSession, tables_dir: str, table: str = "probability_lines") -> DataFrame:
+    parsed = parse_probability_lines(read_table(spark, tables_dir, table))
     finite = ~F.isnan("probability") & (F.abs("probability") != F.lit(math.inf))
     return parsed.where(F.col("valid") & finite & (token_count(F.col("ngram")) >= MIN_TOKENS)).select(
         "ngram", "probability"
@@ -264,6 +269,25 @@ def top_continuations_from_saved(spark: SparkSession, tables_dir: str, k: int =
     return top_k(_usable_saved_probabilities(spark, tables_dir), k)
 
 
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """N-grams that only one of two saved reports has, or whose rank or probability differs between them.
+
+    Returns (ngram, prefix, old_rank, new_rank, old_probability,
+    new_probability), null where a report lacks the n-gram. An n-gram on
+    several lines of a report has the largest of their probabilities.
+    """
+    def ranked(table: str, age: str) -> DataFrame:
+        lines = _usable_saved_probabilities(spark, tables_dir, table)
+        once = lines.groupBy("ngram").agg((F.max("probability") + 0.0).alias("probability"))  # -0.0 becomes 0.0
+        ranks = rank_all_within_prefix(once.withColumn("prefix", first_tokens(F.col("ngram"), 2)))
+        return ranks.select("ngram", F.col("rank").cast("bigint").alias(f"{age}_rank"), F.col("probability").alias(f"{age}_probability"))
+
+    both = ranked("probability_lines_previous", "old").join(ranked("probability_lines", "new"), "ngram", "full")
+    same = F.col("old_rank").eqNullSafe(F.col("new_rank")) & F.col("old_probability").eqNullSafe(F.col("new_probability"))
+    return both.where(~same).select(
+        "ngram", first_tokens(F.col("ngram"), 2).alias("prefix"), "old_rank", "new_rank", "old_probability", "new_probability")
+
+
 def split_prefix_word(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(ngram, prefix, word) for each saved probability line that has a tab."""
     lines = read_table(spark, tables_dir, "probability_lines").where(F.col("value").contains("\t"))

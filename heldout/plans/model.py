@@ -44,10 +44,12 @@ from heldout.sources.stages import (
     summed_counts,
     write_quarantine,
     write_single_ordered_file,
+    write_ordered_parts,
     write_total,
     write_tsv,
+    write_unprintable,
 )
-from heldout.sources.tables import read_table, spread_few_files
+from heldout.sources.tables import read_sequence_file_records, read_table, spread_few_files
 
 COUNTS_SCHEMA = "ngram STRING, c0 BIGINT, c1 BIGINT"
 PARAMS_SCHEMA = "ngram STRING, param STRING, value BIGINT"
@@ -67,22 +69,27 @@ def corpus_fold_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
     return fold_counts(folded_records(_raw(spark, tables_dir), _stop_words(spark, tables_dir), seed))
 
 
-def _save_counts(spark: SparkSession, counts: DataFrame, out: str) -> DataFrame:
-    write_tsv(counts, f"{out}/fold_counts", ["ngram", "c0", "c1"])
-    return read_tsv(spark, f"{out}/fold_counts", COUNTS_SCHEMA)
+def _save_counts(counts: DataFrame, out: str) -> DataFrame:
+    """Save the counts as stage lines, n-grams that fit no line apart, and return them as a saved table."""
+    counts = cut_lineage(counts, "fold-counts")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        lines = pool.submit(write_tsv, counts, f"{out}/fold_counts", ["ngram", "c0", "c1"])
+        write_unprintable(counts, f"{out}/quarantine/fold_counts")
+        lines.result()
+    return counts
 
 
 def _saved_total(spark: SparkSession, n: int, out: str) -> int:
     write_total(spark, n, f"{out}/corpus_total")
-    return int(read_total(spark, f"{out}/corpus_total").first()["n"])
+    return int(spark.read.text(f"{out}/corpus_total").first()[0])  # may exceed a BIGINT
 
 
 def _estimate_and_report(spark: SparkSession, counts: DataFrame, out: str, single_file: bool = True) -> DataFrame:
     """Saved counts -> total, long parameters, probabilities and the ordered report.
 
-    The three stage files depend only on the fitted model, so they are
-    written as concurrent Spark jobs; the report then reads the saved
-    probabilities.
+    The stage files and the report depend only on the fitted model, so they
+    are written as concurrent Spark jobs. N-grams with a line feed are rows of
+    the result but fit no line of these files.
     """
     model = fit(counts, materialized=True)
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -91,13 +98,12 @@ def _estimate_and_report(spark: SparkSession, counts: DataFrame, out: str, singl
             pool.submit(write_tsv, model.long_parameters(), f"{out}/parameters", ["ngram", "param", "value"]),
             pool.submit(write_tsv, model.probabilities(), f"{out}/probabilities", ["ngram", "probability"]),
         ]
+        report = ranked_report(model.probabilities())
+        _write_report(report, f"{out}/report", single_file)
         for w in writes:
             w.result()
         if total.result() != model.n:
             raise RuntimeError("the saved corpus total does not read back equal")
-    probabilities = read_tsv(spark, f"{out}/probabilities", PROBABILITIES_SCHEMA)
-    report = ranked_report(probabilities)
-    _write_report(report, f"{out}/report", single_file)
     return report
 
 
@@ -105,8 +111,6 @@ def _write_report(report: DataFrame, path: str, single_file: bool) -> None:
     if single_file:
         write_single_ordered_file(report, path, report_line(report))
     else:
-        from heldout.sources.stages import write_ordered_parts
-
         write_ordered_parts(report, path, report_line(report))
 
 
@@ -121,7 +125,7 @@ def model_job(raw: DataFrame, stop_words, out_dir: str | None = None, seed: int
     """
     spark = raw.sparkSession
     out = output_folder(spark, out_dir, "trigram-model")
-    counts = _save_counts(spark, fold_counts(folded_records(raw, stop_words, seed)), out)
+    counts = _save_counts(fold_counts(folded_records(raw, stop_words, seed)), out)
     return _estimate_and_report(spark, counts, out, single_file)
 
 
@@ -134,11 +138,17 @@ def trigram_model(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return model_job(_raw(spark, tables_dir), _stop_words(spark, tables_dir), out_dir, seed, single_file)
 
 
+def trigram_model_from_sequence_files(spark: SparkSession, corpus: str, stop_words, out_dir: str | None = None,
+                                      seed: int = DEFAULT_SEED, single_file: bool = True) -> DataFrame:
+    """``model_job`` over raw records in Hadoop SequenceFiles; a record's shard is the name of its file."""
+    return model_job(read_sequence_file_records(spark, corpus), stop_words, out_dir, seed, single_file)
+
+
 def fold_counts_step(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """The counting step alone: saves fold counts and N (derived from the saved counts)."""
     out = output_folder(spark, out_dir, "fold-counts")
-    saved = _save_counts(spark, corpus_fold_counts(spark, tables_dir, seed), out)
+    saved = _save_counts(corpus_fold_counts(spark, tables_dir, seed), out)
     n = saved.agg(F.coalesce(F.sum(F.col("c0") + F.col("c1")), F.lit(0))).first()[0]
     write_total(spark, n, f"{out}/corpus_total")
     return saved
@@ -155,9 +165,14 @@ def corpus_total(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def stage_tsv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fold counts written as stage files and read back typed, byte for byte."""
+    """Fold counts written as stage files and read back typed, byte for byte.
+
+    N-grams with a line feed come back from the Parquet table beside the lines.
+    """
     out = output_folder(spark, out_dir, "stage-roundtrip")
-    return _save_counts(spark, corpus_fold_counts(spark, tables_dir, seed), out)
+    _save_counts(corpus_fold_counts(spark, tables_dir, seed), out)
+    apart = spark.read.schema(COUNTS_SCHEMA).parquet(f"{out}/quarantine/fold_counts")
+    return read_tsv(spark, f"{out}/fold_counts", COUNTS_SCHEMA).unionByName(apart)
 
 
 def _valid_counts(spark: SparkSession, tables_dir: str, out: str, min_tokens: int | None = None) -> DataFrame:

@@ -513,6 +513,120 @@ SELECT regexp_replace(upper(replace(field, 'ß', 'SS')), '^[\\x00-\\x20]+|[\\x00
 FROM fields GROUP BY 1"""
 
 
+NEXT_WORD_ACCURACY = "WITH " + _KEPT + f""",
+split AS (
+  SELECT *, ('0x' || substr(md5('test:' || record_id), 1, 8))::BIGINT % 10 = 0 AS test, {_fold(42)} AS fold FROM kept
+),
+counts AS (
+  SELECT ngram, count(*) FILTER (WHERE fold = 0) AS c0, count(*) FILTER (WHERE fold = 1) AS c1
+  FROM split WHERE NOT test GROUP BY ngram
+)""" + _MODEL + """,
+ranks AS (
+  SELECT toks[1:2] AS prefix, toks[1:3] AS trigram, row_number() OVER (PARTITION BY toks[1:2] ORDER BY probability DESC, ngram) AS r
+  FROM prob
+),
+asked AS (
+  SELECT (SELECT min(r) FROM ranks WHERE trigram = tokens[1:3]) AS r, tokens[1:2] IN (SELECT prefix FROM ranks) AS known
+  FROM split WHERE test
+)
+SELECT count(*) AS n_test, count(*) FILTER (WHERE known) AS n_known_prefix, count(*) FILTER (WHERE r = 1) AS n_top1,
+       count(*) FILTER (WHERE r <= 5) AS n_top5, count(*) FILTER (WHERE r = 1) / nullif(count(*), 0) AS top1_share,
+       count(*) FILTER (WHERE r <= 5) / nullif(count(*), 0) AS top5_share, avg(coalesce(1 / r, 0)) AS mean_reciprocal_rank
+FROM asked"""
+
+HELD_OUT_CROSS_ENTROPY = "WITH " + _KEPT + """,
+split AS (SELECT ngram, ('0x' || substr(md5('42:' || record_id), 1, 8))::BIGINT AS h FROM kept),
+g AS (
+  SELECT ngram, count(*) FILTER (WHERE h % 2 = 0 AND h // 2 % 2 = 0) AS a, count(*) FILTER (WHERE h % 2 = 0 AND h // 2 % 2 = 1) AS b,
+         count(*) FILTER (WHERE h % 2 = 1) AS c
+  FROM split GROUP BY ngram
+),
+scores AS (
+  SELECT 'add_one' AS method, c, (a + b + 1)::DOUBLE AS s FROM g
+  UNION ALL
+  SELECT 'deleted', c, (sum(b) OVER (PARTITION BY a) + sum(a) OVER (PARTITION BY b))::DOUBLE
+                       / (count(*) OVER (PARTITION BY a) + count(*) OVER (PARTITION BY b)) FROM g
+),
+shares AS (SELECT method, c, s / sum(s) OVER (PARTITION BY method) AS p FROM scores)
+SELECT method, sum(c)::BIGINT AS n_records,
+       CASE WHEN count(*) FILTER (WHERE c > 0 AND p = 0) > 0 THEN 'Infinity'::DOUBLE
+            ELSE -sum(CASE WHEN c > 0 AND p > 0 THEN c * ln(p) END) / nullif(sum(c), 0) END AS cross_entropy
+FROM shares GROUP BY method"""
+
+
+def _list_row(table: str) -> str:
+    model = (_COUNTS + _MODEL).replace("FROM stop_words ", f"FROM {table} ")
+    return f"""SELECT * FROM (WITH {model}
+SELECT '{table}' AS list_name, (SELECT count(*) FROM ngram_lines) AS n_input, coalesce(sum(c0 + c1), 0)::BIGINT AS n_kept,
+       coalesce(sum(c0 + c1), 0) / nullif((SELECT count(*) FROM ngram_lines), 0) AS kept_share,
+       -sum((c0 + c1) * ln(probability)) / sum(c0 + c1) AS cross_entropy
+FROM prob)"""
+
+
+STOP_LIST_COMPARISON = _list_row("stop_words") + "\nUNION ALL\n" + _list_row("stop_words_alt")
+
+_PRINTED = "WITH " + _RAW + f""",
+once AS (SELECT DISTINCT ON (shard, key) tokens, ngram, string_split(value, {TAB}) AS f FROM tok),
+lines AS (
+  SELECT ngram, tokens, TRY_CAST(f[2] AS BIGINT) AS year, TRY_CAST(f[3] AS BIGINT) AS matches
+  FROM once
+  WHERE len(tokens) >= 3 AND NOT list_has_any(tokens, {_STOP_LIST})
+    AND regexp_full_match(f[2], '[0-9]+') AND regexp_full_match(f[3], '[0-9]+')
+),
+usable AS (SELECT * FROM lines WHERE year IS NOT NULL AND matches IS NOT NULL)"""
+
+YEARLY_NGRAM_USAGE = _PRINTED + """,
+counts AS (SELECT ngram, year, sum(matches) AS n FROM usable GROUP BY ALL)
+SELECT ngram, year, n::DECIMAL(38, 0) AS n_occurrences, n::DOUBLE / nullif(sum(n) OVER (PARTITION BY year), 0)::DOUBLE AS year_share
+FROM counts"""
+
+NEXT_WORDS_BY_DECADE = _PRINTED + """,
+counts AS (
+  SELECT array_to_string(tokens[1:2], ' ') AS prefix, year // 10 * 10 AS decade, tokens[3] AS word, sum(matches) AS n FROM usable GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY prefix, decade ORDER BY n DESC, word) AS rank, sum(n) OVER (PARTITION BY prefix, decade) AS total
+  FROM counts
+)
+SELECT prefix, decade, rank::INTEGER AS rank, word, n::DECIMAL(38, 0) AS n_occurrences, n::DOUBLE / nullif(total, 0)::DOUBLE AS share
+FROM ranked WHERE rank <= 5"""
+
+PHRASE_COMPLETION = "WITH RECURSIVE " + _COUNTS + _MODEL + """,
+best AS (
+  SELECT array_to_string(toks[1:2], ' ') AS prefix, toks[2] AS second, toks[3] AS word FROM prob
+  QUALIFY row_number() OVER (PARTITION BY toks[1:2] ORDER BY probability DESC, ngram) = 1
+),
+grown AS (
+  SELECT prefix, prefix || ' ' || word AS phrase, 1 AS n_added, second || ' ' || word AS last
+  FROM best WHERE prefix IN (SELECT prefix FROM prefix_requests)
+  UNION ALL
+  SELECT g.prefix, g.phrase || ' ' || b.word, n_added + 1, b.second || ' ' || b.word
+  FROM grown g JOIN best b ON g.last = b.prefix WHERE n_added < 10
+)
+SELECT prefix, phrase, n_added::INTEGER AS n_added FROM grown
+QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY n_added DESC) = 1"""
+
+
+def _ranked_report(table: str) -> str:
+    return f"""(
+  SELECT ngram, max(p) AS p, array_to_string(string_split(ngram, ' ')[1:2], ' ') AS prefix,
+         row_number() OVER (PARTITION BY array_to_string(string_split(ngram, ' ')[1:2], ' ') ORDER BY max(p) DESC, ngram) AS r
+  FROM (
+    SELECT f[1] AS ngram, TRY_CAST(f[2] AS DOUBLE) AS p FROM (SELECT string_split(value, {TAB}) AS f FROM {table})
+    WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+      AND len(string_split(rtrim(f[1], ' '), ' ')) >= 3
+  )
+  WHERE isfinite(p) GROUP BY ngram
+)"""
+
+
+REPORT_CHANGES = f"""
+SELECT coalesce(o.ngram, n.ngram) AS ngram, coalesce(o.prefix, n.prefix) AS prefix, o.r AS old_rank, n.r AS new_rank,
+       o.p AS old_probability, n.p AS new_probability
+FROM {_ranked_report('probability_lines_previous')} o FULL JOIN {_ranked_report('probability_lines')} n ON o.ngram = n.ngram
+WHERE o.r IS DISTINCT FROM n.r OR o.p IS DISTINCT FROM n.p"""
+
+
 def all_reference_sql() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     return {
@@ -575,4 +689,12 @@ def all_reference_sql() -> dict[str, str]:
         "top_terms": TOP_TERMS,
         "distinct_term_count": DISTINCT_TERM_COUNT,
         "term_counts_by_day": TERM_COUNTS_BY_DAY,
+        "trigram_model_in_steps": TRIGRAM_MODEL,
+        "next_word_accuracy": NEXT_WORD_ACCURACY,
+        "held_out_cross_entropy": HELD_OUT_CROSS_ENTROPY,
+        "stop_list_comparison": STOP_LIST_COMPARISON,
+        "yearly_ngram_usage": YEARLY_NGRAM_USAGE,
+        "next_words_by_decade": NEXT_WORDS_BY_DECADE,
+        "phrase_completion": PHRASE_COMPLETION,
+        "report_changes": REPORT_CHANGES,
     }

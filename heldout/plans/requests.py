@@ -130,3 +130,30 @@ def next_word_report_for_prefixes(spark: SparkSession, tables_dir: str, k: int =
         F.concat_ws("\t", first_tokens(F.col("ngram"), 3), format_12(F.col("probability"))).alias("line"),
     )
     return with_position(rows, [F.col("prefix").asc(), F.col("rank").asc()]).select("line", "position")
+
+
+def _followed(ways: DataFrame, further: DataFrame) -> DataFrame:
+    """Each way of ``ways`` prolonged by the one of ``further`` that begins where it ends."""
+    # A way that has ended gets a key that no prefix has, and one of its own, so that they don't all meet in one task.
+    end = F.coalesce("last", F.concat("prefix", F.lit("  ")))
+    onward = further.select(F.col("prefix").alias("_from"), F.col("added").alias("_added"), F.col("n").alias("_n"), F.col("last").alias("_last"))
+    return ways.join(onward, end == F.col("_from"), "left").select(
+        "prefix", F.concat("added", F.coalesce("_added", F.lit(""))).alias("added"), (F.col("n") + F.coalesce("_n", F.lit(0))).alias("n"),
+        F.col("_last").alias("last"))
+
+
+def phrase_completion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(prefix, phrase, n_added): each requested start with up to ten likeliest next words added, one after the other.
+
+    Ways of two and of four words are made for all prefixes by joining shorter
+    ways, so ten words take five joins.
+    """
+    continuations = with_prefix_word(corpus_probabilities(spark, tables_dir).select("ngram", "probability"))
+    best = continuations.groupBy("prefix").agg(F.min_by("word", F.struct((-F.col("probability")).alias("p"), F.col("ngram"))).alias("word"))
+    one = cut_lineage(best.select("prefix", F.concat(F.lit(" "), "word").alias("added"), F.lit(1).alias("n"),
+                                  F.concat_ws(" ", F.substring_index("prefix", " ", -1), "word").alias("last")), "ways-1")
+    two = cut_lineage(_followed(one, one), "ways-2")
+    four = cut_lineage(_followed(two, two), "ways-4")
+    starts = read_table(spark, tables_dir, "prefix_requests").where(F.col("prefix").isNotNull()).select("prefix").distinct()
+    ways = _followed(_followed(two.join(starts, "prefix", "left_semi"), four), four)
+    return ways.select("prefix", F.concat("prefix", "added").alias("phrase"), F.col("n").alias("n_added"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.text import bigint_digits, parse_decimal
+from heldout.session import fresh_folder
 
 TAB = "\t"
 
@@ -98,14 +99,20 @@ def write_tsv(df: DataFrame, path: str, columns: list[str]) -> None:
     """Write header-less, unquoted ``a TAB b ...`` part files into a new folder.
 
     Numbers are written in Spark's shortest round-trip form; a null double is
-    written as ``NaN`` so the line stays parseable. Fails if ``path`` exists.
+    written as ``NaN`` so the line stays parseable. Rows that hold a line feed
+    fit no line and are left out; ``write_unprintable`` saves them. Fails if
+    ``path`` exists.
     """
     def text(c: str) -> Column:
         return F.coalesce(F.col(c).cast("string"), F.lit("NaN"))
 
-    df.select(F.concat_ws(TAB, *[text(c) for c in columns]).alias("value")).write.mode(
-        "errorifexists"
-    ).text(path)
+    lines = df.select(F.concat_ws(TAB, *[text(c) for c in columns]).alias("value"))
+    lines.where(~F.contains("value", F.lit("\n"))).write.mode("errorifexists").text(path)
+
+
+def write_unprintable(df: DataFrame, path: str, column: str = "ngram") -> None:
+    """Write the rows whose ``column`` holds a line feed as Parquet, since no text line can."""
+    df.where(F.contains(column, F.lit("\n"))).write.mode("errorifexists").parquet(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -140,28 +147,38 @@ def read_total(spark: SparkSession, path: str) -> DataFrame:
 def write_single_ordered_file(df: DataFrame, path: str, line: Column, position: str = "position") -> None:
     """Write ``line`` of every row as one text file, in ``position`` order.
 
-    The sort that produced ``position`` ran in parallel; writing one file is
-    inherently a single stream, and sorting by the one BIGINT column inside
-    that task keeps the order exact.
+    The lines are formatted and ordered in parallel part files; the one task
+    that a single file needs only copies them, one part after the other.
     """
-    (
-        df.select(F.col(position), line.alias("value"))
-        .coalesce(1)
-        .sortWithinPartitions(position)
-        .select("value")
-        .write.mode("errorifexists")
-        .text(path)
-    )
+    spark = df.sparkSession
+    parts = fresh_folder(spark, "report-lines")
+    write_ordered_parts(df, parts, line, position)
+    _append_text_files(spark, parts, path)
+
+
+def _append_text_files(spark: SparkSession, folder: str, path: str) -> None:
+    """Copy the lines of the part files in ``folder``, in name order, into one text file."""
+    jvm, context = spark.sparkContext._jvm, spark.sparkContext._jsc
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    conf = jvm.org.apache.hadoop.conf.Configuration(context.hadoopConfiguration())
+    files = [f.getPath() for f in root.getFileSystem(conf).listStatus(root)]
+    parts = sorted(f.toString() for f in files if f.getName().startswith("part-"))
+    conf.set("textinputformat.record.delimiter", "\n")  # a carriage return belongs to its line
+    kinds = [jvm.java.lang.Class.forName(f"org.apache.hadoop.{name}") for name in
+             ("mapreduce.lib.input.TextInputFormat", "io.LongWritable", "io.Text")]
+    lines = context.newAPIHadoopFile(",".join(parts), *kinds, conf).values()
+    lines.coalesce(1).saveAsTextFile(path)
 
 
 def write_ordered_parts(df: DataFrame, path: str, line: Column, position: str = "position") -> None:
-    """Write ``line`` in ``position`` order as range-partitioned part files.
+    """Write ``line`` in ``position`` order as range-partitioned part files, without lines that hold a line feed.
 
     Concatenating the part files in name order gives the total order; this is
     the form to use when the report is too large for one writer.
     """
     (
         df.select(F.col(position), line.alias("value"))
+        .where(~F.contains("value", F.lit("\n")))
         .repartitionByRange(position)
         .sortWithinPartitions(position)
         .select("value")

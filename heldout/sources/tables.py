@@ -14,10 +14,12 @@ SCHEMAS = {
     "ngram_lines": "key BIGINT, value STRING, shard STRING, written_at TIMESTAMP",
     "text_lines": "line_id BIGINT, value STRING, source STRING, written_at TIMESTAMP",
     "stop_words": "word STRING",
+    "stop_words_alt": "word STRING",
     "count_lines": "value STRING",
     "param_lines": "value STRING",
     "total_lines": "value STRING",
     "probability_lines": "value STRING",
+    "probability_lines_previous": "value STRING",
     "prefix_requests": "request_id BIGINT, prefix STRING, k INT, requested_at TIMESTAMP, client STRING",
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
 }
@@ -55,16 +57,18 @@ def read_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_sequence_file_records(spark: SparkSession, path: str) -> DataFrame:
-    """Raw records from Hadoop SequenceFiles of (LongWritable, Text) pairs.
+    """``(key, value, shard)`` from Hadoop SequenceFiles of (LongWritable, Text) pairs.
 
-    SequenceFiles can only be opened through the RDD API, which moves rows
-    through Python; convert a large corpus to Parquet once with this reader
-    and run the jobs on the Parquet copy.
+    ``path`` may be a file, a folder or a pattern. ``shard`` is the name of the
+    file that a record lies in. SequenceFiles can only be opened through the RDD
+    API, which moves rows through Python; a corpus that is read often is better
+    converted to Parquet once.
     """
     rdd = spark.sparkContext.sequenceFile(
         path, "org.apache.hadoop.io.LongWritable", "org.apache.hadoop.io.Text"
     )
-    return spark.createDataFrame(rdd, RAW_RECORD_SCHEMA)
+    records = spark.createDataFrame(rdd, RAW_RECORD_SCHEMA, verifySchema=False)
+    return records.withColumn("shard", F.substring_index(F.input_file_name(), "/", -1))
 
 
 def read_text_lines(spark: SparkSession, path: str, id_col: str = "line_id") -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "ngram_lines", "text_lines", "stop_words", "count_lines", "param_lines",
-    "total_lines", "probability_lines", "prefix_requests", "documents",
+    "total_lines", "probability_lines", "prefix_requests", "documents", "stop_words_alt", "probability_lines_previous",
 ]
 
 

@@ -11,7 +11,7 @@ from heldout.plans import model
 
 from heldout.operators.tables import merge_into_keyed_table, read_keyed_table
 from heldout.plans.terms import word_count_text_files
-from heldout.sources.stages import read_total, read_tsv, write_total, write_tsv
+from heldout.sources.stages import read_total, read_tsv, write_single_ordered_file, write_total, write_tsv
 from heldout.sources.tables import read_sequence_file_records
 from tests.tables import T0
 
@@ -38,8 +38,9 @@ def test_sequence_file_records(spark, scratch):
     pairs = [(2**32 + i, v) for i, v in enumerate(["red fox runs\t1990\t1", "", "\t\t"])]
     spark.sparkContext.parallelize(pairs, 2).saveAsSequenceFile(f"{scratch}/seq")
     got = read_sequence_file_records(spark, f"{scratch}/seq")
-    assert got.schema.simpleString() == "struct<key:bigint,value:string>"
-    assert sorted(tuple(r) for r in got.collect()) == sorted(pairs)
+    assert got.schema.simpleString() == "struct<key:bigint,value:string,shard:string>"
+    assert sorted((r.key, r.value) for r in got.collect()) == sorted(pairs)
+    assert {r.shard for r in got.collect()} <= {"part-00000", "part-00001"}
 
 
 def test_keyed_table_merge_is_idempotent_and_order_free(spark, scratch):
@@ -80,6 +81,16 @@ def test_ordered_part_files_concatenate_to_the_report(spark, data_root, scratch)
     assert lines == [f"{r.report_ngram}\t{r.probability_text}" for r in report.orderBy("position").collect()]
 
 
+def test_single_report_file_holds_the_ordered_parts(spark, scratch):
+    texts = ["b", "", "two\rparts", "\r", " c ", "ü\t1", "lost\nline"] * 40
+    rows = spark.createDataFrame(list(enumerate(texts)), "position BIGINT, text STRING").repartition(7)
+    write_single_ordered_file(rows, f"{scratch}/one", F.col("text"))
+    files = [p for p in os.listdir(f"{scratch}/one") if p.startswith("part-")]
+    assert len(files) == 1
+    with open(f"{scratch}/one/{files[0]}", "rb") as f:
+        assert f.read() == "".join(f"{t}\n" for t in texts if t != "lost\nline").encode()
+
+
 def test_command_line_runs_a_job(spark, data_root, scratch):
     assert main(["word_count", os.path.join(data_root, "sf0.001"), f"{scratch}/wc"]) == 0
     assert any(p.startswith("part-") for p in os.listdir(f"{scratch}/wc/term_counts"))

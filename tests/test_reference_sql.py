@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from heldout.plans import analysis, corpus, model, requests, terms
+from heldout.plans import analysis, corpus, evaluation, model, requests, steps, terms, usage
 from heldout.plans.reference_sql import all_reference_sql
 from tests.conftest import table_dirs
 from tests.helpers import assert_same_rows
@@ -69,6 +69,14 @@ QUERIES = {
     "top_terms": terms.top_terms,
     "distinct_term_count": terms.distinct_term_count,
     "term_counts_by_day": terms.term_counts_by_day,
+    "trigram_model_in_steps": steps.trigram_model_in_steps,
+    "next_word_accuracy": evaluation.next_word_accuracy,
+    "held_out_cross_entropy": evaluation.held_out_cross_entropy,
+    "stop_list_comparison": evaluation.stop_list_comparison,
+    "yearly_ngram_usage": usage.yearly_ngram_usage,
+    "next_words_by_decade": usage.next_words_by_decade,
+    "phrase_completion": requests.phrase_completion,
+    "report_changes": analysis.report_changes,
 }
 
 SQL = all_reference_sql()
