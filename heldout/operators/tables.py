@@ -132,6 +132,27 @@ def read_batches(spark: SparkSession, path: str, schema: str, after: int | None
     return rows.withColumn("batch", batch)
 
 
+def _log_rows(spark: SparkSession, path: str, schema: str, upto: int | None, with_batch: bool) -> DataFrame:
+    """The newest compaction of a batch log (at most ``upto``) and the batches after it."""
+    snapshots = {int(v): p for v, p in _complete_attempts(spark, f"{path}/compacted", "v").items()
+                 if upto is None or int(v) <= upto}
+    base = max(snapshots) if snapshots else None
+    rows = read_batches(spark, f"{path}/batches", schema, after=base)
+    if upto is not None:
+        rows = rows.where(F.col("batch") <= upto)
+    if not with_batch:
+        rows = rows.drop("batch")
+    if base is None:
+        return rows
+    return spark.read.schema(f"{schema}, batch INT" if with_batch else schema).parquet(snapshots[base]).unionByName(rows)
+
+
+def summed_log(spark: SparkSession, path: str, schema: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """A batch log of additions under ``path``, with all other columns added up for each key."""
+    rows = _log_rows(spark, path, schema, upto, with_batch=False)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
 def compacted_log(spark: SparkSession, path: str, schema: str, keys: list[str], order_col: str = "batch",
                   upto: int | None = None) -> DataFrame:
     """A batch log under ``path/batches`` folded to the latest row per key.
@@ -141,19 +162,7 @@ def compacted_log(spark: SparkSession, path: str, schema: str, keys: list[str],
     it. With ``order_col="batch"`` the newest batch wins and the result keeps
     its ``batch`` column; otherwise the data column decides.
     """
-    by_batch = order_col == "batch"
-    stored = f"{schema}, batch INT" if by_batch else schema
-    snapshots = {int(v): p for v, p in _complete_attempts(spark, f"{path}/compacted", "v").items()
-                 if upto is None or int(v) <= upto}
-    base = max(snapshots) if snapshots else None
-    rows = read_batches(spark, f"{path}/batches", schema, after=base)
-    if upto is not None:
-        rows = rows.where(F.col("batch") <= upto)
-    if not by_batch:
-        rows = rows.drop("batch")
-    if base is not None:
-        rows = spark.read.schema(stored).parquet(snapshots[base]).unionByName(rows)
-    return latest_per_key(rows, keys, order_col)
+    return latest_per_key(_log_rows(spark, path, schema, upto, with_batch=order_col == "batch"), keys, order_col)
 
 
 def newest_batch(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -8,17 +8,18 @@ writes a newer attempt of its own output that readers take instead of the
 older one; nothing is added twice and nothing is deleted. Nothing is dropped as late: aggregations
 carry no watermark, so late rows update their own key or window.
 
-Called with the default ``trigger_once=True`` a job processes everything
-available, stops, and returns its current result; restarting it with the
-same ``out_dir`` continues from the checkpoint.
+A job processes everything available, stops, and returns its current result;
+restarting it with the same ``out_dir`` continues from the checkpoint.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.operators.corpus import annotate_records, folded_records
+from heldout.operators.corpus import annotate_records, folded_records, stop_word_list
 from heldout.operators.estimation import fold_counts
 from heldout.operators.ranking import rank_all_within_prefix, with_prefix_word
 from heldout.operators.tables import (
@@ -28,12 +29,13 @@ from heldout.operators.tables import (
     newest_batch,
     newest_complete,
     read_batches,
+    summed_log,
     write_batch,
     write_once,
 )
 from heldout.operators.terms import normalized_terms
 from heldout.plans.analysis import corpus_probabilities
-from heldout.session import fresh_folder
+from heldout.session import cut_lineage, fresh_folder
 from heldout.sources.tables import SCHEMAS, read_table, table_path
 
 
@@ -83,66 +85,78 @@ def _keyed_update_job(stream: DataFrame, out: str, keys: list[str], schema: str)
     return compacted_log(spark, f"{out}/table", schema, keys).drop("batch")
 
 
+def _additive_job(stream: DataFrame, out: str, keys: list[str], count: Callable[[DataFrame], DataFrame], schema: str) -> DataFrame:
+    """Count each batch by itself with ``count`` and add the batches up by ``keys``.
+
+    The counts of a batch are logged under its batch id; every
+    ``COMPACT_EVERY`` batches the log is folded into a snapshot. As a batch is
+    an ordinary table, ``count`` may join and save it.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(count(batch), f"{out}/table/batches", batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            write_once(summed_log(spark, f"{out}/table", schema, keys, upto=batch_id), f"{out}/table/compacted/v={batch_id}")
+
+    _run(stream, out, handle, mode="append")
+    return summed_log(spark, f"{out}/table", schema, keys)
+
+
 def streaming_fold_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """(ngram, c0, c1) kept current as raw record files arrive."""
     out = out_dir or fresh_folder(spark, "streaming-fold-counts")
     raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger).select("shard", "key", "value")
-    counts = fold_counts(folded_records(raw, read_table(spark, tables_dir, "stop_words")))
-    return _keyed_update_job(counts, out, ["ngram"], "ngram STRING, c0 BIGINT, c1 BIGINT")
+    stop = read_table(spark, tables_dir, "stop_words")
+    return _additive_job(raw, out, ["ngram"], lambda batch: fold_counts(folded_records(batch, stop)), "ngram STRING, c0 BIGINT, c1 BIGINT")
+
+
+TOTALS_SCHEMA = "n_input BIGINT, n_kept BIGINT, n_distinct BIGINT"
+
+
+def running_totals(spark: SparkSession, out: str) -> DataFrame:
+    """(batch, n_input, n_kept, n_distinct): the totals of the corpus load after each batch of the stream in ``out``."""
+    return read_batches(spark, f"{out}/totals", TOTALS_SCHEMA).select("batch", "n_input", "n_kept", "n_distinct")
 
 
 def streaming_corpus_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Running (n_input, n_kept, n_distinct) of the corpus load, updated after every batch.
 
-    Two streaming queries share the input: a global count of records read
-    and kept, and a de-duplication of kept n-grams (the state store
-    remembers every n-gram seen) followed by a global count. Each emits its
-    one-row totals after every batch, so the work per batch does not grow
-    with the table.
+    One stream yields all three totals: each record counts once, and each kept
+    n-gram that the state store has not seen yet adds a row of its own. A stop
+    list too large for the filter itself is matched by a join in each batch,
+    and new n-grams are then told by a join with those of earlier batches.
     """
     out = out_dir or fresh_folder(spark, "streaming-corpus-statistics")
     stop = read_table(spark, tables_dir, "stop_words")
-
-    def annotated() -> DataFrame:
-        raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
-        return annotate_records(raw, stop)
-
-    counters = annotated().agg(
-        F.count(F.lit(1)).alias("n_input"), F.count_if(F.col("reason").isNull()).alias("n_kept")
-    )
-    distinct = (
-        annotated().where(F.col("reason").isNull()).select("ngram").dropDuplicates(["ngram"])
-        .agg(F.count(F.lit(1)).alias("n_distinct"))
-    )
-
-    def saver(name: str):
+    raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger).select("value")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    totals = [F.coalesce(F.sum(c), zero).alias(c) for c in ("n_input", "n_kept", "n_distinct")]
+
+    def rows(records: DataFrame, new_ngrams: DataFrame) -> DataFrame:
+        kept = F.col("reason").isNull().cast("bigint")
+        return records.select(one.alias("n_input"), kept.alias("n_kept"), zero.alias("n_distinct")).unionByName(
+            new_ngrams.select(zero.alias("n_input"), zero.alias("n_kept"), one.alias("n_distinct")))
+
+    def kept_ngrams(records: DataFrame) -> DataFrame:
+        return records.where(F.col("reason").isNull()).select("ngram").dropDuplicates(["ngram"])
+
+    if stop_word_list(stop) is not None:
+        records = annotate_records(raw, stop)
+        _run(rows(records, kept_ngrams(records)).agg(*totals), out, lambda batch, batch_id: write_batch(batch, f"{out}/totals", batch_id), mode="complete")
+    else:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            write_batch(batch, f"{out}/{name}", batch_id)
-        return handle
-
-    for name, stream in (("counters", counters), ("distinct", distinct)):
-        query = (
-            stream.writeStream.outputMode("complete")
-            .foreachBatch(saver(name))
-            .option("checkpointLocation", f"{out}/checkpoint-{name}")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
-
-    def newest(name: str, schema: str) -> dict:
-        rows = newest_batch(spark, f"{out}/{name}", schema).collect()
-        return rows[0].asDict() if rows else {}
-
-    c = newest("counters", "n_input BIGINT, n_kept BIGINT")
-    d = newest("distinct", "n_distinct BIGINT")
-    return spark.range(1).select(
-        F.lit(int(c.get("n_input") or 0)).cast("bigint").alias("n_input"),
-        F.lit(int(c.get("n_kept") or 0)).cast("bigint").alias("n_kept"),
-        F.lit(int(d.get("n_distinct") or 0)).cast("bigint").alias("n_distinct"),
-    )
+            records = cut_lineage(annotate_records(batch, stop), "annotated-batch")
+            known = read_batches(spark, f"{out}/ngrams", "ngram STRING").where(F.col("batch") < batch_id)
+            write_batch(kept_ngrams(records).join(known, "ngram", "left_anti"), f"{out}/ngrams", batch_id)
+            new = read_batches(spark, f"{out}/ngrams", "ngram STRING").where(F.col("batch") == batch_id)
+            before = running_totals(spark, out).where(F.col("batch") == batch_id - 1).drop("batch")
+            write_batch(rows(records, new).agg(*totals).unionByName(before).agg(*totals), f"{out}/totals", batch_id)
+
+        _run(raw, out, handle, mode="append")
+    return newest_batch(spark, f"{out}/totals", TOTALS_SCHEMA).agg(*totals)
 
 
 def streaming_word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -159,11 +173,13 @@ def streaming_hourly_ingest(spark: SparkSession, tables_dir: str, out_dir: str |
     """(window_start, n_records, n_kept) per hour of write time, however late rows arrive."""
     out = out_dir or fresh_folder(spark, "streaming-hourly-ingest")
     raw = stream_table(spark, tables_dir, "ngram_lines", max_files_per_trigger)
-    ann = annotate_records(raw, read_table(spark, tables_dir, "stop_words"))
-    hourly = ann.groupBy(F.window("written_at", "1 hour").start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("reason").isNull()).alias("n_kept")
-    )
-    return _keyed_update_job(hourly, out, ["window_start"], "window_start TIMESTAMP, n_records BIGINT, n_kept BIGINT")
+    stop = read_table(spark, tables_dir, "stop_words")
+
+    def hourly(batch: DataFrame) -> DataFrame:
+        return annotate_records(batch, stop).groupBy(F.window("written_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_records"), F.count_if(F.col("reason").isNull()).alias("n_kept"))
+
+    return _additive_job(raw, out, ["window_start"], hourly, "window_start TIMESTAMP, n_records BIGINT, n_kept BIGINT")
 
 
 def streaming_request_rate(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

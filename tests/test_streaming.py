@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from heldout.plans import corpus, model, requests, terms
 from heldout.streaming import jobs
@@ -47,10 +49,25 @@ def test_fold_counts_survive_restart(spark, data_root, scratch, monkeypatch):
     assert _rows(jobs.streaming_fold_counts(spark, tables, out_dir=out)) == _rows(streamed)
 
 
-def test_corpus_statistics_stream(spark, data_root, scratch):
-    tables = _stream_tables(data_root, scratch, "ngram_lines", 3, None)
-    streamed = jobs.streaming_corpus_statistics(spark, tables, max_files_per_trigger=1)
-    assert _rows(streamed) == _rows(corpus.corpus_statistics(spark, tables))
+@pytest.mark.parametrize("limit", [100_000, 3])
+def test_totals_after_every_batch(spark, data_root, scratch, monkeypatch, limit):
+    # Above the limit, the stop list is matched by joins instead of a constant set.
+    monkeypatch.setattr("heldout.operators.corpus.INLINE_STOP_WORDS_LIMIT", limit)
+    tables, out = _stream_tables(data_root, scratch, "ngram_lines", 3, 1), os.path.join(scratch, "out")
+    for files in (1, 2, 3):
+        _split_table(os.path.join(data_root, "sf0.001", "ngram_lines.parquet"), os.path.join(tables, "ngram_lines.parquet"), 3, files - 1, files)
+        wanted = _rows(corpus.corpus_statistics(spark, tables))
+        assert _rows(jobs.streaming_corpus_statistics(spark, tables, out_dir=out)) == wanted
+        newest = jobs.running_totals(spark, out).where(F.col("batch") == files - 1)
+        assert _rows(newest.drop("batch")) == wanted
+
+
+def test_large_stop_lists_change_no_counts(spark, data_root, scratch, monkeypatch):
+    tables = _stream_tables(data_root, scratch, "ngram_lines", 2, None)
+    counts, hours = (_rows(job(spark, tables, max_files_per_trigger=1)) for job in (jobs.streaming_fold_counts, jobs.streaming_hourly_ingest))
+    monkeypatch.setattr("heldout.operators.corpus.INLINE_STOP_WORDS_LIMIT", 3)
+    assert _rows(jobs.streaming_fold_counts(spark, tables, max_files_per_trigger=1)) == counts
+    assert _rows(jobs.streaming_hourly_ingest(spark, tables, max_files_per_trigger=1)) == hours
 
 
 def test_word_count_stream(spark, data_root, scratch):
