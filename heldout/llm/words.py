@@ -2,8 +2,8 @@
 
 Words are the runs of characters other than ASCII white space. A slice of a
 record batch is treated as one byte buffer, so the cost per word is a few numpy
-operations and no Python object is made for it. Hashes are 64-bit polynomial
-sums with a mixing step; equal sequences always hash alike, in any task.
+operations and no Python object is made for it. Hashes have 64 bits; equal words
+and sequences always hash alike, in any task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ _NOT_A_WORD = np.zeros(256, bool)
 _NOT_A_WORD[[b for b in range(128) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_VALUES = np.random.default_rng(20250101).integers(1, 2**63, 256, dtype=np.uint64)
+# A random number for each byte at each of the first 64 places of a word.
+_PLACED = np.random.default_rng(20250101).integers(1, 2**63, 64 * 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -67,10 +68,18 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each byte range of ``data``."""
+    """A hash of each byte range of ``data``; the ranges are in order and don't overlap.
+
+    Each byte adds a random number for its value and place, so no pattern of
+    letters cancels out, however a word is made up.
+    """
+    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(data)))
+    values = _PLACED[(place & 63) << 8 | data]
+    far = np.flatnonzero(place > 63)
+    values[far] *= mix((place[far] >> 6).astype(np.uint64)) | np.uint64(1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power("up", len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power("down", len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(values, out=sums[1:])
+    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
 
 
 class WordHashes:

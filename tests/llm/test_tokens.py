@@ -6,12 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from heldout.llm import byte_bpe, token_files
 from heldout.llm.range_coder import CHECKPOINT_ROWS, LANES, RangeCoder
+from heldout.llm.words import WordHashes
 
 SIGNS = "aab c  \n\t é日!=-'sS1٣\U0001f600\x1c\x85  "
 
@@ -48,6 +50,20 @@ def test_offsets_lead_to_the_characters_of_each_token(frame, rows):
     assert split > 0  # some characters are spread over several tokens
 
 
+def test_words_with_balanced_patterns_stay_apart(frame):
+    # Made-up words in which every sum over powers cancels out: a pattern of 1,024 letters and its opposite.
+    pattern = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = "".join("ab"[p] for p in pattern), "".join("ba"[p] for p in pattern)
+    hashes = WordHashes(pa.array([f"{one} {other}", one[:64] + other[64:128], other[:64] + one[64:128]])).hashes
+    assert len(set(hashes.tolist())) == 4
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    got = byte_bpe.decode_documents(byte_bpe.encode_documents(frame([(1, f"{one} {other} {one}", "en", "a")]), ranks), ranks).first()
+    assert bytes(got.decoded).decode() == f"{one} {other} {one}"
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = np.frombuffer(token_files.tokenize_words(frame([(1, f"{one} {other}", "en", "a")]), path).first().ids, "<u4").tolist()
+    assert ids == Tokenizer.from_file(path).encode(f"{one} {other}", add_special_tokens=False).ids
+
+
 def test_token_files_hold_the_ids_in_document_order(spark, frame, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, at = Tokenizer.from_file(path), 0
