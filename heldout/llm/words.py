@@ -9,6 +9,7 @@ and sequences always hash alike, in any task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,9 @@ _NOT_A_WORD = np.zeros(256, bool)
 _NOT_A_WORD[[b for b in range(128) if not chr(b).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-# A random number for each byte at each of the first 64 places of a word.
-_PLACED = np.random.default_rng(20250101).integers(1, 2**63, 64 * 256, dtype=np.uint64)
+# What is kept of 8 bytes when only the first 0 to 8 count.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+LONG_WORD = 64
 _BASE = 0x9E3779B97F4A7C15
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
@@ -68,18 +70,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def segment_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each byte range of ``data``; the ranges are in order and don't overlap.
+    """A hash of each byte range of ``data``.
 
-    Each byte adds a random number for its value and place, so no pattern of
-    letters cancels out, however a word is made up.
+    Eight bytes at a time are mixed into the hash of those before them, so
+    ranges of up to eight bytes never share one with another range of their
+    length. Ranges of more than ``LONG_WORD`` bytes get a digest instead.
     """
-    place = np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(starts, prepend=0, append=len(data)))
-    values = _PLACED[(place & 63) << 8 | data]
-    far = np.flatnonzero(place > 63)
-    values[far] *= mix((place[far] >> 6).astype(np.uint64)) | np.uint64(1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    return mix(sums[ends] - sums[starts] + (ends - starts).astype(np.uint64))
+    length = ends - starts
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    hashes = mix(length.astype(np.uint64) + np.uint64(_BASE))
+    for at in range(0, LONG_WORD, 8):
+        some = np.flatnonzero((length > at) & (length <= LONG_WORD)) if at else slice(None)
+        hashes[some] = mix(hashes[some] ^ (eights[starts[some] + at] & _FIRST[np.minimum(length[some] - at, 8)]))
+    for i in np.flatnonzero(length > LONG_WORD).tolist():
+        hashes[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return hashes
 
 
 class WordHashes:
