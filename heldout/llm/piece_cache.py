@@ -10,7 +10,9 @@ import pandas as pd
 
 from heldout.llm.words import segment_hashes
 
-MAX_PIECES = 1 << 21
+MAX_BYTES = 64 << 20
+SLICE_BYTES = 1 << 20  # text to look up at once
+LOT = 4096
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -23,8 +25,8 @@ class PieceCache:
     """Token ids of text pieces that a tokenizer treats independently of what is around them.
 
     ``encode`` turns a list of strings into a list of id lists. Texts repeat most
-    of their words, so few reach the tokenizer. The cache starts afresh beyond
-    ``MAX_PIECES``, so its memory is bounded.
+    of their words, so few reach the tokenizer, ``LOT`` at a time. The cache starts
+    afresh beyond ``MAX_BYTES``, so its memory is bounded.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
@@ -37,10 +39,14 @@ class PieceCache:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        new = self.encode(pieces)
-        lengths = np.fromiter(map(len, new), np.int64, len(new))
+        lengths, ids = [], [self.ids]
+        for at in range(0, len(pieces), LOT):
+            new = self.encode(pieces[at:at + LOT])
+            lengths.extend(map(len, new))
+            ids.append(np.fromiter(chain.from_iterable(new), np.uint32))
+        lengths = np.array(lengths, np.int64)
         starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32, lengths.sum())])
+        self.ids = np.concatenate(ids)
         order = np.argsort(hashes)
         at = np.searchsorted(self.known, hashes[order])
         self.known = np.insert(self.known, at, hashes[order])
@@ -61,7 +67,7 @@ class PieceCache:
         first = np.zeros(len(distinct), np.int64)
         first[of[::-1]] = np.arange(len(of))[::-1]
         new = self._unknown(distinct)
-        if len(new) + len(self.known) > MAX_PIECES:
+        if len(new) and self.known.nbytes + self.starts.nbytes + self.lengths.nbytes + self.ids.nbytes > MAX_BYTES:
             self._clear()
             new = self._unknown(distinct)
         if len(new):
