@@ -51,7 +51,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files, and list what the files hold."""
-    tokens = token_files.tokenize_words(_table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json"), END_OF_TEXT)
+    tokens = token_files.tokenize_words(_table(spark, tables_dir, "documents"), vocabulary_file("word_bpe_49k.json"), WORD_VOCABULARY, END_OF_TEXT)
     folder = fresh_folder(spark, "token-files")
     token_files.write_token_files(tokens, folder, WORD_VOCABULARY)
     rows = token_files.read_token_files(spark, folder)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heldout.llm.piece_cache import worker_cache
+from heldout.llm.piece_cache import SLICE_BYTES, worker_cache
 from heldout.llm.range_coder import Block, RangeCoder
 from heldout.llm.words import WordHashes, text_slices, total
 from heldout.session import fresh_folder
@@ -28,8 +28,17 @@ _BLOCKS = ("part INT, at BIGINT, n INT, doc_ids ARRAY<BIGINT>, lengths ARRAY<INT
            "positions ARRAY<BIGINT>, crc32 BIGINT")
 
 
-def tokenize_words(docs: DataFrame, tokenizer_file: str, end_id: int | None = None) -> DataFrame:
-    """``(doc_id, ids)`` of each document; ids is binary, little-endian unsigned 32-bit numbers.
+def _id_type(n_ids: int) -> str:
+    """The narrowest little-endian number that holds every id of a vocabulary."""
+    return "<u2" if n_ids <= 1 << 16 else "<u4"
+
+
+def tokenize_words(docs: DataFrame, tokenizer_file: str, n_ids: int, end_id: int | None = None) -> DataFrame:
+    """``(doc_id, ids, counts)`` of each document, for ``write_token_files``.
+
+    ids is binary: little-endian unsigned numbers of 16 bits where the ``n_ids``
+    ids of the vocabulary fit them, else of 32. counts is null; each task ends
+    with one more row, in which only counts is set: how often each id occurs in it.
 
     For tokenizers that drop white space and never join what it separates, so
     each distinct word of a task is encoded once. ``end_id`` is appended to every
@@ -49,22 +58,29 @@ def tokenize_words(docs: DataFrame, tokenizer_file: str, end_id: int | None = No
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = worker_cache(key, tokenizer)
-        tail = np.array([] if end_id is None else [end_id], "<u4").tobytes()
-        for part in text_slices(batches):
+        kind, counts = np.dtype(_id_type(n_ids)), np.zeros(n_ids, np.int64)
+        tail = np.array([] if end_id is None else [end_id], kind)
+        for part in text_slices(batches, max_bytes=SLICE_BYTES):
             words = WordHashes(part.column("text"))
             ids, lengths = cache(words.data, words.starts, words.ends)
-            raw = ids.astype("<u4").tobytes()
-            cuts = (4 * np.concatenate([[0], np.cumsum(lengths)])[words.rows]).tolist()
+            counts += np.bincount(ids, minlength=n_ids)
+            counts[tail] += part.num_rows
+            raw, end = ids.astype(kind).tobytes(), tail.tobytes()
+            cuts = (kind.itemsize * np.concatenate([[0], np.cumsum(lengths)])[words.rows]).tolist()
             yield pa.record_batch({"doc_id": part.column("doc_id"),
-                                   "ids": pa.array([raw[a:b] + tail for a, b in zip(cuts, cuts[1:])], pa.binary())})
+                                   "ids": pa.array([raw[a:b] + end for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                                   "counts": pa.nulls(part.num_rows, pa.binary())})
+        yield pa.record_batch({"doc_id": pa.nulls(1, pa.int64()), "ids": pa.nulls(1, pa.binary()),
+                               "counts": pa.array([counts.astype("<i8").tobytes()], pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id BIGINT, ids BINARY")
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return docs.mapInArrow(encode, "doc_id BIGINT, ids BINARY, counts BINARY")
 
 
 def write_token_files(tokens: DataFrame, folder: str, n_ids: int, block_tokens: int = BLOCK_TOKENS) -> None:
-    """Write ``(doc_id, ids)`` to a new ``folder`` in ascending doc_id order.
+    """Write the rows of ``tokenize_words`` to a new ``folder`` in ascending doc_id order.
 
-    ``n_ids`` is the size of the vocabulary. Rows with a null id come first;
+    ``n_ids`` is the size of the vocabulary, the same as there. Rows with a null id come first;
     rows with the same id are ordered by their ids' bytes. A document is never
     cut: a block ends with the first document that fills it.
     """
@@ -73,23 +89,20 @@ def write_token_files(tokens: DataFrame, folder: str, n_ids: int, block_tokens:
     tokens.write.option("compression", "zstd").parquet(saved)
     tokens = spark.read.parquet(saved)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                counts += np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=n_ids)
-        return counts
+    def add(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((np.frombuffer(c, "<i8") for batch in batches for c in batch.column("counts").to_pylist()), np.zeros(n_ids, np.int64))
 
-    counts = total(tokens.select("ids"), count, n_ids)
+    counts = total(tokens.where("counts IS NOT NULL").select("counts"), add, n_ids)
+    tokens, kind = tokens.where("counts IS NULL").select("doc_id", "ids"), np.dtype(_id_type(n_ids))
     spark.createDataFrame([(counts.astype("<i8").tobytes(),)], "counts BINARY").coalesce(1).write.parquet(f"{folder}/frequencies")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, at, held, size = RangeCoder(counts), 0, [], 0
 
         def block(rows: list[tuple]) -> pa.RecordBatch:
-            coded = coder.encode(np.frombuffer(b"".join(r[1] for r in rows), "<u4"))
+            coded = coder.encode(np.frombuffer(b"".join(r[1] for r in rows), kind).astype("<u4"))
             return pa.RecordBatch.from_pylist([{
-                "part": rows[0][2], "at": at, "n": coded.n, "doc_ids": [r[0] for r in rows], "lengths": [len(r[1]) // 4 for r in rows],
+                "part": rows[0][2], "at": at, "n": coded.n, "doc_ids": [r[0] for r in rows], "lengths": [len(r[1]) // kind.itemsize for r in rows],
                 "stream": coded.stream, "states": coded.states, "positions": coded.positions, "crc32": coded.crc32}], schema)
 
         schema = pa.schema([("part", pa.int32()), ("at", pa.int64()), ("n", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -98,7 +111,7 @@ def write_token_files(tokens: DataFrame, folder: str, n_ids: int, block_tokens:
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "part"))):
                 held.append(row)
-                size += len(row[1]) // 4
+                size += len(row[1]) // kind.itemsize
                 if size >= block_tokens:
                     yield block(held)
                     at, held, size = at + size, [], 0
@@ -110,7 +123,10 @@ def write_token_files(tokens: DataFrame, folder: str, n_ids: int, block_tokens:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, start, ids)`` per document; start counts the ids of all documents before it."""
+    """``(doc_id, start, ids)`` per document; start counts the ids of all documents before it.
+
+    ids is binary, little-endian unsigned 32-bit numbers.
+    """
     counts = np.frombuffer(spark.read.parquet(f"{folder}/frequencies").first()[0], "<i8")
     blocks = spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
     sizes = blocks.groupBy("part").agg(F.sum("n").alias("size"))  # one row per file

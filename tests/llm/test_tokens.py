@@ -60,14 +60,14 @@ def test_words_with_balanced_patterns_stay_apart(frame):
     got = byte_bpe.decode_documents(byte_bpe.encode_documents(frame([(1, f"{one} {other} {one}", "en", "a")]), ranks), ranks).first()
     assert bytes(got.decoded).decode() == f"{one} {other} {one}"
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = np.frombuffer(token_files.tokenize_words(frame([(1, f"{one} {other}", "en", "a")]), path).first().ids, "<u4").tolist()
+    ids = np.frombuffer(token_files.tokenize_words(frame([(1, f"{one} {other}", "en", "a")]), path, 49_408).where("ids IS NOT NULL").first().ids, "<u2").tolist()
     assert ids == Tokenizer.from_file(path).encode(f"{one} {other}", add_special_tokens=False).ids
 
 
 def test_token_files_hold_the_ids_in_document_order(spark, frame, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, at = Tokenizer.from_file(path), 0
-    tokens = token_files.tokenize_words(frame(rows), path, end_id=1)
+    tokens = token_files.tokenize_words(frame(rows), path, 49_408, end_id=1)
     token_files.write_token_files(tokens, scratch + "/files", 49_408, block_tokens=500)
     got = {r.doc_id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_token_files(spark, scratch + "/files").collect()}
     for doc, text, *_ in sorted(rows):
@@ -94,5 +94,5 @@ def test_odd_rows(spark, odd, extra, frame, scratch):
     for n, docs in enumerate((odd, extra, frame([]))):
         decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks).collect()
         assert sorted(bytes(r.decoded) for r in decoded) == (texts if n < 2 else [])
-        token_files.write_token_files(token_files.tokenize_words(docs, words), f"{scratch}/{n}", 49_408)
+        token_files.write_token_files(token_files.tokenize_words(docs, words, 49_408), f"{scratch}/{n}", 49_408)
         assert token_files.read_token_files(spark, f"{scratch}/{n}").count() == docs.count()
