@@ -17,7 +17,6 @@ BINS = 256
 BITS = 8
 SHINGLE = 5
 TRIES = 8
-MAX_RANGES = 1000
 SPACES = "[\\x20\\x09-\\x0D]+"
 
 
@@ -68,23 +67,25 @@ def likeness(a: Column, b: Column) -> Column:
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next``, a struct of ``columns`` of the following row in descending doc_id order; the first row follows the last.
 
-    Rows are dealt to ranges of doc_id, so no task orders all of them; the
-    first row of each range is passed on to the range before it. Rows with the
-    same id are ordered by ``columns``; null ids come last.
+    Rows are dealt to ranges of doc_id, so no task orders all of them. The
+    first document of each range also goes to the range before it, to follow the
+    last one there, so the texts are shuffled once. Rows with the same id are
+    ordered by ``columns``; null ids come last. Existing columns named next or
+    starting with an underscore are replaced. An empty table stays empty.
     """
-    spark = docs.sparkSession
-    n = min(MAX_RANGES, max(1, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     bounds = docs.select(F.percentile_approx("doc_id", [k / n for k in range(1, n)] or [0.5], 10 * n)).first()[0] or []
     bounds = F.array(*map(F.lit, sorted(set(bounds)))) if bounds else F.array().cast("array<bigint>")
-    ranged = docs.withColumn("_range", F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))), F.lit(-1)))
-    order = [F.desc_nulls_last("doc_id"), *columns]
-    inside = Window.partitionBy("_range").orderBy(*order)
-    numbered = ranged.withColumns({"_next": F.lead(F.struct(*columns)).over(inside)})
-    tops = ranged.groupBy("_range").agg(F.max("doc_id").alias("doc_id"))
-    heads = ranged.join(tops.where("doc_id IS NOT NULL"), ["_range", "doc_id"]).union(
-        ranged.where("_range = -1").select("_range", *docs.columns)).groupBy("_range").agg(
-        F.min(F.struct(*columns)).alias("_head"))
-    around = Window.orderBy(F.desc("_range"))  # one row per range
-    first = F.first("_head").over(around.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    heads = heads.select("_range", F.coalesce(F.lead("_head").over(around), first).alias("_head"))
-    return numbered.join(heads, "_range").withColumn("next", F.coalesce("_next", "_head")).drop("_range", "_next", "_head")
+    place = F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col("doc_id"))), F.lit(-1))
+    tops = docs.groupBy(place.alias("range")).agg(F.max("doc_id").alias("top")).orderBy(F.desc("range")).collect()  # one row per range
+    # the first range follows the last one
+    before = {top.top: tops[i - 1].range for i, top in enumerate(tops)}
+    copies = F.create_map(*[F.lit(x) for top, r in before.items() if top is not None for x in (top, r)]) if any(
+        top is not None for top in before) else F.create_map().cast("map<bigint,int>")
+    follows = F.when(F.col("doc_id").isNull(), F.lit(before.get(None))).otherwise(copies[F.col("doc_id")])
+    dealt = docs.withColumn("_to", F.explode(F.array_compact(F.array(
+        F.struct(place.alias("range"), F.lit(False).alias("copy")),
+        F.when(follows.isNotNull(), F.struct(follows.alias("range"), F.lit(True).alias("copy")))))))
+    inside = Window.partitionBy("_range").orderBy("_copy", F.desc_nulls_last("doc_id"), *columns)
+    dealt = dealt.withColumns({"_range": F.col("_to.range"), "_copy": F.col("_to.copy")}).drop("_to")
+    return dealt.withColumn("next", F.lead(F.struct(*columns)).over(inside)).where("NOT _copy").drop("_range", "_copy")
