@@ -46,11 +46,11 @@ class ToxicityModel:
 
 
 def _identity_features() -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the identity terms and of what replaces each, sorted by the first."""
+    """Hashes of all terms in ascending order, and the features of the word that replaces each in a counterfactual text."""
     pairs = [(a, b) for line in IDENTITY_TERMS for a, b in zip(line.split(), line.split()[1:] + line.split()[:1])]
-    terms, swapped = (WordHashes(pa.array([p[i] for p in pairs]), bare=True).hashes for i in (0, 1))
-    order = np.argsort(terms)
-    return terms[order], swapped[order]
+    terms, swapped = (WordHashes(pa.array([p[i] for p in pairs]), bare=True) for i in (0, 1))
+    order = np.argsort(terms.hashes)
+    return terms.hashes[order], _text_features(swapped, swapped.hashes)[order]
 
 
 def _text_features(words: WordHashes, hashes: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def _examples(docs: DataFrame) -> DataFrame:
             named = terms[at] == words.hashes
             own = _text_features(words, words.hashes)
             other = own.copy()
-            other[named] = swaps[at[named]][:, None]
+            other[named] = swaps[at[named]]
             rows = list(zip(words.rows, words.rows[1:]))
             yield pa.record_batch({
                 "toxic": part.column("toxic"),
@@ -84,13 +84,15 @@ def _examples(docs: DataFrame) -> DataFrame:
     return docs.select("toxic", "text").mapInArrow(rows, "toxic INT, features ARRAY<BIGINT>, swapped ARRAY<BIGINT>")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, penalty: float = 1.0) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, penalty: float = 1.0,
+                 max_features: int = MAX_FEATURES) -> ToxicityModel:
     """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
     At most ``sample_rows`` labels are used, those whose doc_id hashes lowest;
     that bounds what the driver holds. Rows with a null id or label are left
     out. Without a toxic example every text scores below 0.5. ``penalty``
     weighs the squared difference between a text's and its counterfactual's logit.
+    The model keeps the ``max_features`` features that tell toxic texts best.
     """
     sample = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -98,7 +100,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     rows = cut_lineage(_examples(texts.join(F.broadcast(sample), "doc_id")), "toxicity-examples")
     seen = rows.where("toxic = 1").select(F.explode("features").alias("f")).groupBy("f").count()
     candidates = np.array([r.f for r in seen.where(F.col("count") >= MIN_TOXIC_TEXTS).select("f").collect()], np.int64)
-    candidates = np.unique(np.concatenate([candidates, _identity_features()[0].view(np.int64)]))
+    candidates = np.unique(np.concatenate([candidates, *(f.view(np.int64).reshape(-1) for f in _identity_features())]))
 
     def known(features: np.ndarray) -> bytes:
         at = np.minimum(np.searchsorted(candidates, features), len(candidates) - 1)
@@ -114,15 +116,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
     examples = rows.mapInArrow(found, "toxic INT, features BINARY, swapped BINARY").collect()
     toxic = np.array([r.toxic for r in examples], np.float32)
     own = [np.frombuffer(r.features, "<i4") for r in examples]
-    other = [np.frombuffer(r.features if r.swapped is None else r.swapped, "<i4") for r in examples]
+    other = [None if r.swapped is None else np.frombuffer(r.swapped, "<i4") for r in examples]
     if not toxic.any():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -3.0)
-    chosen = _choose(own, toxic, len(candidates))
-    weights, bias = _train(_matrix(own, chosen, len(candidates)), _matrix(other, chosen, len(candidates)), toxic, penalty)
+    chosen = _choose(own, toxic, len(candidates), max_features)
+    named = np.array([o is not None for o in other])
+    other = [f if o is None else o for f, o in zip(own, other)]
+    weights, bias = _train(*(_entries(f, chosen, len(candidates)) for f in (own, other)), named, len(chosen), toxic, penalty)
     return ToxicityModel(candidates[chosen].view(np.uint64)[order := np.argsort(candidates[chosen].view(np.uint64))], weights[order], bias)
 
 
-def _choose(rows: list[np.ndarray], toxic: np.ndarray, n: int) -> np.ndarray:
+def _choose(rows: list[np.ndarray], toxic: np.ndarray, n: int, max_features: int) -> np.ndarray:
     """The features that say most about a text being toxic, by the likelihood ratio of the label with and without them."""
     flat, of = np.concatenate(rows), np.repeat(toxic, [len(r) for r in rows])
     yes, no = (np.bincount(flat[of == k], minlength=n) for k in (1, 0))
@@ -130,34 +134,44 @@ def _choose(rows: list[np.ndarray], toxic: np.ndarray, n: int) -> np.ndarray:
     expected = (yes + no) * share
     ratio = yes * np.log(np.maximum(yes, 1) / np.maximum(expected, 1e-9)) + no * np.log(
         np.maximum(no, 1) / np.maximum((yes + no) * (1 - share), 1e-9))
-    best = np.argsort(-ratio, kind="stable")[:MAX_FEATURES]
+    best = np.argsort(-ratio, kind="stable")[:max_features]
     return best[(ratio[best] > 4) & (yes[best] > expected[best])]
 
 
-def _matrix(rows: list[np.ndarray], chosen: np.ndarray, n: int) -> np.ndarray:
+def _entries(rows: list[np.ndarray], chosen: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The (text, place in ``chosen``) of every chosen feature that a text has."""
     column = np.full(n, -1)
     column[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(rows), len(chosen)), np.float32)
-    for i, r in enumerate(rows):
-        x[i, column[r][column[r] >= 0]] = 1
-    return x
+    text, feature = np.repeat(np.arange(len(rows)), [len(r) for r in rows]), column[np.concatenate(rows)]
+    return text[feature >= 0], feature[feature >= 0]
 
 
-def _train(x: np.ndarray, swapped: np.ndarray, toxic: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """Projected gradient steps (Adam) on log loss, counterfactual gaps and weight decay; the rarer label weighs more."""
-    moved = np.flatnonzero((x != swapped).any(1))
-    gap = x[moved] - swapped[moved]
+def _train(own: tuple, other: tuple, named: np.ndarray, n: int, toxic: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
+    """Projected gradient steps (Adam) on log loss, counterfactual gaps and weight decay; the rarer label weighs more.
+
+    ``own`` and ``other`` are the entries of the texts and of their
+    counterfactuals; only texts that are ``named`` have one.
+    """
     share = toxic.mean()
-    balance = (np.where(toxic == 1, share ** -0.5, (1 - share) ** -0.5 if share < 1 else 1) / len(x)).astype(np.float32)
-    w, bias = np.zeros(x.shape[1], np.float32), -1.0
-    m = v = np.zeros(len(w) + 1)
+    balance = np.where(toxic == 1, share ** -0.5, (1 - share) ** -0.5 if share < 1 else 1) / len(toxic)
+    own_named, other = (tuple(side[named[entries[0]]] for side in entries) for entries in (own, other))
+
+    def logits(entries: tuple, w: np.ndarray) -> np.ndarray:
+        return np.bincount(entries[0], w[entries[1]], len(toxic))
+
+    def slopes(entries: tuple, of_text: np.ndarray) -> np.ndarray:
+        return np.bincount(entries[1], of_text[entries[0]], n)
+
+    w, bias = np.zeros(n), -1.0
+    m = v = np.zeros(n + 1)
     for step in range(1, 401):
-        error = balance * (1 / (1 + np.exp(-(x @ w + np.float32(bias)))) - toxic)
-        slope = x.T @ error + 2e-4 * w + 2 * penalty / len(x) * (gap.T @ (gap @ w))
+        error = balance * (1 / (1 + np.exp(-(logits(own, w) + bias))) - toxic)
+        gap = logits(own_named, w) - logits(other, w)
+        slope = slopes(own, error) + 2e-4 * w + 2 * penalty / len(toxic) * (slopes(own_named, gap) - slopes(other, gap))
         g = np.append(slope, error.sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-        w = np.maximum(w - move[:-1], 0).astype(np.float32)
+        w = np.maximum(w - move[:-1], 0)
         bias -= float(move[-1])
     return w, float(bias)
 
