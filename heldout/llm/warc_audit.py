@@ -9,8 +9,10 @@ tells which replica is damaged.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,7 +23,9 @@ from heldout.session import cut_lineage
 
 RANGE_BYTES = 1 << 16
 FAN_OUT = 64
-_START = b"WARC/1.1\r\n"
+_STARTS = (b"WARC/1.1\r\n", b"WARC/1.0\r\n")
+_NEXT_RECORD = re.compile(rb"\r\n\r\n(?=WARC/1\.[01]\r\n)")
+_GZIP = b"\x1f\x8b\x08"
 _RECORD = "file STRING, offset BIGINT, length BIGINT, record_id STRING, digest STRING, intact BOOLEAN"
 
 
@@ -33,15 +37,42 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFr
     html = F.coalesce("html", F.lit(""))
     url = F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", "")
     return pages.withColumn("record", F.concat(
-        F.lit(_START.decode() + "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
+        F.lit(_STARTS[0].decode() + "WARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nWARC-Block-Digest: sha256:"),
         F.sha2(html.cast("binary"), 256), F.lit("\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"), html, F.lit("\r\n\r\n")))
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000) -> None:
-    """Write column ``record`` as WARC files to a new ``folder``, in the order of the rows."""
+def write_warc(records: DataFrame, folder: str, records_per_file: int = 20_000, compression: str = "none") -> None:
+    """Write column ``record`` as WARC files to a new ``folder``, in the order of the rows; ``compression`` is none or gzip."""
     lines = records.select(F.expr("left(record, length(record) - 1)").alias("value"))  # the writer ends each record with its newline
-    lines.write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).text(folder)
+    lines.write.option("lineSep", "\n").option("maxRecordsPerFile", records_per_file).option("compression", compression).text(folder)
+
+
+def _unpacked(data: bytes) -> bytes:
+    """The content of a file, which may be a row of gzip members; what is left of a damaged member is kept as far as it goes."""
+    if not data.startswith(_GZIP):
+        return data
+    parts, at = [], 0
+    while at >= 0:
+        member, start = zlib.decompressobj(31), at
+        try:
+            while at < len(data) and not member.eof:
+                parts.append(member.decompress(data[at:at + (1 << 16)]))
+                at += 1 << 16
+            at = min(at, len(data)) - len(member.unused_data)
+        except zlib.error:
+            at = start + 1
+        at = data.find(_GZIP, at)
+    return b"".join(parts)
+
+
+def _matches(declared: str, body: bytes) -> bool:
+    """Whether a digest header (algorithm:value, in hexadecimal or base 32) fits; one that can't be checked does."""
+    name, _, value = declared.partition(":")
+    if name.lower() not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    digest = hashlib.new(name.lower(), body).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
 
 
 def _records_of(data: bytes) -> Iterator[tuple[int, int, str | None, bool]]:
@@ -49,24 +80,25 @@ def _records_of(data: bytes) -> Iterator[tuple[int, int, str | None, bool]]:
     at = 0
     while at < len(data):
         head_end = data.find(b"\r\n\r\n", at)
-        head = data[at:head_end] if data.startswith(_START, at) and head_end >= 0 else b""
+        head = data[at:head_end] if data.startswith(_STARTS, at) and head_end >= 0 else b""
         fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(b":") for x in head.split(b"\r\n")[1:])}
         size = fields.get(b"content-length", b"")
         end = head_end + 8 + int(size) if re.fullmatch(rb"[0-9]{1,12}", size) else len(data) + 1
-        whole = end <= len(data) and data[end - 4:end] == b"\r\n\r\n" and (end == len(data) or data.startswith(_START, end))
+        whole = end <= len(data) and data[end - 4:end] == b"\r\n\r\n" and (end == len(data) or data.startswith(_STARTS, end))
         if not whole:
-            following = data.find(b"\r\n\r\n" + _START, at + 1)
-            end = following + 4 if following >= 0 else len(data)
+            following = _NEXT_RECORD.search(data, at + 1)
+            end = following.end() if following else len(data)
         body = data[head_end + 4:end - 4] if whole else b""
-        declared = fields.get(b"warc-block-digest", b"").decode(errors="replace").removeprefix("sha256:")
-        yield at, end - at, fields.get(b"warc-record-id", b"").decode(errors="replace") or None, whole and declared in ("", hashlib.sha256(body).hexdigest())
+        declared = fields.get(b"warc-block-digest", b"").decode(errors="replace")
+        yield at, end - at, fields.get(b"warc-record-id", b"").decode(errors="replace") or None, whole and _matches(declared, body)
         at = end
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record: file, offset, length, record_id, digest of its bytes, and intact, whether it matches its own digest header.
 
-    A task holds one file at a time, so files should have at most some hundred
+    Reads WARC/1.0 and 1.1, plain or gzipped; offsets and lengths are those of the
+    unpacked file. A task holds one file at a time, so files should have at most some hundred
     MB. File names lose the run id that Spark's writer gives them, so that two
     copies written by Spark can be compared.
     """
@@ -74,7 +106,7 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                data = content.as_py()
+                data = _unpacked(content.as_py())
                 name = re.sub(r"^(part-\d+)-[0-9a-f-]{36}", r"\1", path.rsplit("/", 1)[-1])
                 found = list(_records_of(data))
                 yield pa.record_batch({

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import gzip
+import hashlib
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -79,3 +83,28 @@ def test_audit_finds_the_damaged_records(spark, scratch):
     assert warc_audit.audit_replicas(a, a).count() == 0
     assert sorted((r.record_id, r.damaged) for r in warc_audit.audit_replicas(a, b).collect()) == [("<urn:page:650>", "b"), ("<urn:page:7>", "b")]
     assert warc_audit.audit_replicas(a.limit(0), a.limit(0)).count() == 0
+
+
+def test_warc_files_of_other_writers(spark, scratch):
+    # Made-up records: both versions, digests in base 32 and hexadecimal, one gzip member each, some of them damaged.
+    def record(n, version="1.0", body=b"<p>text</p>", digest=None):
+        digest = digest or "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+        head = f"WARC/{version}\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{n}>\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(body)}\r\n\r\n"
+        return head.encode() + body + b"\r\n\r\n"
+
+    sound = [record(0), record(1, "1.1", digest="md5:" + hashlib.md5(b"<p>text</p>").hexdigest()), record(2, digest="other:1"), record(3, body=b"")]
+    longer = [*sound[:1], sound[1].replace(b"text", b"longer text"), *sound[2:]]
+    packed = [gzip.compress(r) for r in sound]
+    torn = [packed[0], packed[1][:40] + b"\xff" * 20 + packed[1][60:], *packed[2:]]
+    for name, files in {"a": {"x": sound, "y": sound, "z": packed, "only": sound[:1]}, "b": {"x": sound, "y": longer, "z": torn}}.items():
+        os.makedirs(f"{scratch}/other-{name}")
+        for file, parts in files.items():
+            with open(f"{scratch}/other-{name}/{file}.warc", "wb") as f:
+                f.write(b"".join(parts))
+    a, b = (warc_audit.read_warc(spark, f"{scratch}/other-{x}") for x in "ab")
+    assert a.count() == 13 and a.where("NOT intact").count() == 0
+    assert {(r.file, r.record_id) for r in b.where("NOT intact").collect()} >= {("y.warc", "<urn:1>")}
+    assert {r.record_id for r in b.where("intact AND file = 'z.warc'").collect()} >= {"<urn:2>", "<urn:3>"}
+    found = {(r.file, r.record_id, r.damaged) for r in warc_audit.audit_replicas(a, b).collect()}
+    assert ("y.warc", "<urn:1>", "b") in found and ("only.warc", "<urn:0>", "b") in found
+    assert any(file == "z.warc" for file, *_ in found) and not any(file == "x.warc" for file, *_ in found)
