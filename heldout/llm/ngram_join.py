@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
-from heldout.llm.words import SLICE_BYTES, WordHashes, mix, text_slices, total
+from heldout.llm.words import WordHashes, mix, text_slices, total
 from heldout.session import cut_lineage
 
 ORDER_COUNTERS = 1 << 20
@@ -243,36 +243,23 @@ def _compare(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, pe
     """What ``result`` makes of each group of classes that may be similar."""
     first = classes.join(rows.select(F.col("doc_id").alias("class_id"), *SET_KEY, "rarest"), [*SET_KEY, "class_id"])
     groups = _candidate_groups(first, percent, block_shingles)
-    columns = pa.schema([("leader", pa.int64()), ("i", pa.int32()), ("j", pa.int32()), ("own", pa.int32()), ("n_copies", pa.int64()),
-                         ("doc_id", pa.int64()), ("earlier", pa.binary()), ("shingles", pa.binary())])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for part in text_slices(batches):
-            found = WordHashes(part.column("text"), lower=True).shingle_sets(size)
-            for doc, groups, values in zip(part.column("doc_id").to_pylist(), part.column("groups").to_pylist(), found):
-                shingles, leaders = values.tobytes(), np.unique([group["leader"] for group in groups])
-                for group in groups:
-                    earlier = leaders[:np.searchsorted(leaders, group["leader"])].tobytes()
-                    held.append({**group, "doc_id": doc, "earlier": earlier, "shingles": shingles})
-                    held_bytes += len(shingles) + len(earlier)
-                    if held_bytes >= SLICE_BYTES:
-                        yield pa.RecordBatch.from_pylist(held, columns)
-                        held, held_bytes = [], 0
-        if held:
-            yield pa.RecordBatch.from_pylist(held, columns)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(batches)
+        places, values = [], []
+        for part in text_slices(batches):
+            values += WordHashes(part.column("text"), lower=True).shingle_sets(size)
+            places.append(part.drop_columns(["text"]))
+        group = pa.Table.from_batches(places)
         ids, copies, own, i, j = (group.column(c).to_numpy() for c in ("doc_id", "n_copies", "own", "i", "j"))
         if own.min() == own.max() and i[0] != j[0]:
             return  # one of the two blocks is empty
-        values, earlier = ([np.frombuffer(v, t) for v in group.column(c).to_pylist()] for c, t in (("shingles", np.uint64), ("earlier", np.int64)))
+        earlier = [np.array(v, np.int64) for v in group.column("earlier").to_pylist()]
         yield from result(Group(ids, copies, values, own, earlier, bool(i[0] != j[0]), percent))
 
-    placed = docs.join(groups.withColumnRenamed("class_id", "doc_id"), "doc_id").mapInArrow(
-        sets, "leader BIGINT, i INT, j INT, own INT, n_copies BIGINT, doc_id BIGINT, earlier BINARY, shingles BINARY")
-    return placed.groupBy("leader", "i", "j").applyInArrow(compare, schema)
+    # texts are sent rather than sets: a hash of an n-gram is longer than a word and can't be compressed
+    placed = docs.join(groups.withColumnRenamed("class_id", "doc_id"), "doc_id").select("doc_id", "text", "groups", F.explode("groups").alias("group"))
+    earlier = F.expr("array_distinct(transform(filter(groups, g -> g.leader < group.leader), g -> g.leader))")
+    return placed.select("group.*", "doc_id", earlier.alias("earlier"), "text").groupBy("leader", "i", "j").applyInArrow(compare, schema)
 
 
 def similar_pairs(docs: DataFrame, size: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
