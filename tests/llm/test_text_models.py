@@ -7,6 +7,7 @@ import gzip
 import hashlib
 import os
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -72,6 +73,21 @@ def test_toxicity_ignores_which_group_is_named(frame, odd, extra):
     assert toxicity.score_toxicity(odd, empty).where("score >= 0.5").count() == 0
 
 
+def test_toxicity_training_leaves_most_features_in_the_tasks(frame):
+    # Made-up texts of common words; one word tells the toxic ones.
+    rng = random.Random(3)
+    words = [f"common{i}" for i in range(2000)]
+    texts = [" ".join(rng.sample(words, 1000) + ["scum"] * (i % 2)) for i in range(1500)]
+    docs = frame([(i, text, "en", "a") for i, text in enumerate(texts)]).repartition(8)
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic")
+    toxicity.fit_toxicity(docs.limit(20), labels)  # what the first run imports and sets up doesn't count
+    tracemalloc.start()
+    model = toxicity.fit_toxicity(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.features) and peak < 8 << 20
+
+
 def test_audit_finds_the_damaged_records(spark, scratch):
     rows = [(i, f"http://a/{i}", f"<p>{i}</p>\r\n\r\nWARC/1.1\r\n" + "é" * (i % 700)) for i in range(900)] + [(None, None, None), (5, "", "")]
     pages = warc_audit.page_records(spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING").coalesce(2))
