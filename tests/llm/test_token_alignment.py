@@ -65,6 +65,17 @@ def test_alignment_equals_whole_texts(frame, files, monkeypatch):
     assert {(r.a, r.b): (r.links, r.docs) for r in token_alignment.pair_totals(postings).collect()} == {p: (n, in_docs[p]) for p, n in counts.items()}
 
 
+def test_pieces_are_aligned_together(files):
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+    pieces = [" the", " changed▁sign", " ", " walking-stick 日本", "  a\n\n", " \U0001f600s"]
+    a = [aligner.a.encode(p, add_special_tokens=False).ids for p in pieces]
+    b = [aligner.b.encode(p[1:]) if p != " " else [aligner.space] for p in pieces]
+    together = aligner._align(pieces, a, b)
+    assert together == [aligner._align([p], [x], [y])[0] for p, x, y in zip(pieces, a, b)]
+    assert [t is None for t in together] == ["▁" in p for p in pieces]
+
+
 def test_bitmaps_of_few_and_many_rows():
     rng = np.random.default_rng(1)
     for n in (0, 1, 60, 5000, 65_536):
