@@ -112,13 +112,9 @@ def ranked_report(probabilities: DataFrame) -> DataFrame:
 
     ``report_ngram`` is the first three tokens; longer n-grams keep their own
     row, so a report line can repeat. Only (ngram, probability) travel
-    through the sort; the prefix is a sort expression and the printed
-    columns are derived after it.
+    through the sort; the printed columns are derived after it.
     """
-    rows = probabilities.select("ngram", "probability")
-    order = report_order_of(first_tokens(F.col("ngram"), 2), "probability", "ngram")
-    positioned = with_position(rows, order)
-    return positioned.select(
+    return in_report_order(probabilities.select("ngram", "probability"), "ngram").select(
         "ngram",
         first_tokens(F.col("ngram"), 3).alias("report_ngram"),
         "probability",
@@ -127,10 +123,17 @@ def ranked_report(probabilities: DataFrame) -> DataFrame:
     )
 
 
-def report_order_of(prefix: Column, probability: str, tiebreak) -> list[Column]:
-    """Report order with the prefix given as an expression."""
-    tie = F.col(tiebreak) if isinstance(tiebreak, str) else tiebreak
-    return [prefix.asc(), F.col(probability).desc(), tie.asc()]
+def in_report_order(rows: DataFrame, ngram: str) -> DataFrame:
+    """Add to (``ngram``, probability) rows their ``position`` in report order.
+
+    The n-gram travels through the sort in two parts, its prefix and the rest.
+    Both are then plain sort columns; a prefix taken from the whole n-gram
+    would be cut out of it again for every comparison.
+    """
+    prefix = first_tokens(F.col(ngram), 2)
+    parts = rows.select(prefix.alias("prefix"), F.substring(F.col(ngram), F.length(prefix) + 1, F.length(ngram)).alias("rest"), "probability")
+    positioned = with_position(parts, report_order("prefix", "probability", "rest"))
+    return positioned.select(F.concat("prefix", "rest").alias(ngram), "probability", "position")
 
 
 def report_line(df: DataFrame) -> Column:

@@ -32,7 +32,7 @@ from heldout.operators.estimation import (
     fold_counts,
     pivot_parameters,
 )
-from heldout.operators.ranking import ranked_report, report_line, report_order_of, with_position
+from heldout.operators.ranking import in_report_order, ranked_report, report_line
 from heldout.session import cut_lineage, output_folder
 from heldout.sources.stages import (
     parse_count_lines,
@@ -239,8 +239,7 @@ def sort_report_step(spark: SparkSession, tables_dir: str, out_dir: str | None =
     parsed = parsed.withColumn("valid", F.col("valid") & long_enough)
     write_quarantine(parsed, f"{out}/quarantine/probability_lines")
     rows = parsed.where("valid").select(first_tokens(F.col("ngram"), 3).alias("report_ngram"), "probability")
-    order = report_order_of(first_tokens(F.col("report_ngram"), 2), "probability", "report_ngram")
-    report = with_position(rows, order).withColumn("probability_text", format_12(F.col("probability")))
+    report = in_report_order(rows, "report_ngram").withColumn("probability_text", format_12(F.col("probability")))
     _write_report(report, f"{out}/report", single_file)
     return report.select("report_ngram", "probability", "probability_text", "position")
 

@@ -38,17 +38,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_few_files(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it comes from fewer files than cores.
+    """Deal out the rows of ``df`` by their values when it comes from fewer files than cores.
 
     A table stored in a handful of files scans in a handful of tasks; when
     each row then explodes into many (documents into n-grams), spreading the
-    rows first lets every core share the work. Tables of many files are
+    rows first lets every core share the work. The number of parts is left to
+    Spark, so a large table gets more of them rather than larger ones, whose
+    n-grams would no longer fit a task's memory. Tables of many files are
     returned unchanged, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
+    if len(df.inputFiles()) >= df.sparkSession.sparkContext.defaultParallelism:
         return df
-    return df.repartition(cores)
+    return df.repartition(*df.columns)
 
 
 def read_raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from heldout.plans import model
 from heldout.operators.tables import merge_into_keyed_table, read_keyed_table
 from heldout.plans.terms import word_count_text_files
 from heldout.sources.stages import read_total, read_tsv, write_single_ordered_file, write_total, write_tsv
-from heldout.sources.tables import read_sequence_file_records
+from heldout.sources.tables import read_sequence_file_records, spread_few_files
 from tests.tables import T0
 
 # N-grams that break naive CSV handling: quotes, edge spaces, accents, backslashes, length.
@@ -94,3 +94,18 @@ def test_single_report_file_holds_the_ordered_parts(spark, scratch):
 def test_command_line_runs_a_job(spark, data_root, scratch):
     assert main(["word_count", os.path.join(data_root, "sf0.001"), f"{scratch}/wc"]) == 0
     assert any(p.startswith("part-") for p in os.listdir(f"{scratch}/wc/term_counts"))
+
+
+def test_a_table_of_one_file_is_spread_by_its_size(spark, scratch):
+    spark.range(5000).selectExpr("id AS doc_id", "'some text' AS text").coalesce(1).write.parquet(f"{scratch}/one")
+    parts = 3 * spark.sparkContext.defaultParallelism
+    settings = {"spark.sql.shuffle.partitions": str(parts), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spread = spread_few_files(spark.read.parquet(f"{scratch}/one"))
+        assert spread.rdd.getNumPartitions() == parts and spread.distinct().count() == 5000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
