@@ -76,6 +76,18 @@ def test_pieces_are_aligned_together(files):
     assert [t is None for t in together] == ["▁" in p for p in pieces]
 
 
+def test_new_pieces_of_a_text_are_encoded_at_once(files):
+    with open(files[0], encoding="utf-8") as f, open(files[1], "rb") as g:
+        aligner = token_alignment.Aligner(f.read(), g.read())
+    calls, encode = [], aligner.b.encode
+    aligner.b.encode = lambda text, **options: calls.append(text) or encode(text, **options)
+    first, second = aligner("one two, three"), aligner("one  four two, 日本\n")
+    assert calls == ["one two, three", " four 日本\n"]
+    assert second[0] == first[0] and [aligner(p[1:]) for p in (" one", " two,", " three")] == [[p] for p in first]
+    assert aligner("one changed▁sign") is None and aligner("three changed▁sign") is None
+    assert aligner("one") == first[:1]
+
+
 def test_bitmaps_of_few_and_many_rows():
     rng = np.random.default_rng(1)
     for n in (0, 1, 60, 5000, 65_536):
