@@ -12,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from heldout.llm import byte_bpe, token_files
+from heldout.llm.piece_cache import PieceCache
 from heldout.llm.range_coder import CHECKPOINT_ROWS, LANES, RangeCoder
 from heldout.llm.words import WordHashes
 
@@ -76,6 +77,32 @@ def test_token_files_hold_the_ids_in_document_order(spark, frame, rows, scratch)
         at += len(ids)
 
 
+def test_words_are_encoded_together_and_cut_apart_again():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenizer.encode_special_tokens = True
+    asked = []
+
+    class Counting:
+        """The tokenizer, noting how many texts it is given at a time."""
+
+        model, normalizer, get_vocab = tokenizer.model, tokenizer.normalizer, tokenizer.get_vocab
+
+        def encode_batch_fast(self, texts, **options):
+            asked.append(len(texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    # made up for the test; the last text has white space beyond ASCII within words, so its words can't be told by length
+    texts = ["Don't stop, d\u00e9j\u00e0 VU! e\u0301 <|endoftext|> 1234 " + " ".join(f"w{i}x" for i in range(150)), "", "a\u3000b \x85 c\x1cd \u0130"]
+    for some, together in ((texts[:2], True), (texts, False)):
+        asked.clear()
+        cache = PieceCache(token_files.WordEncoder(Counting()))
+        words = WordHashes(pa.array(some), lower=cache.encode.lower)
+        ids, lengths = cache(words.data, words.starts, words.ends)
+        cuts = np.append(0, np.cumsum(lengths))[words.rows]
+        assert [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+        assert (asked == [1]) == together
+
+
 def test_any_part_of_a_block_decodes_and_damage_is_noticed():
     ids = np.random.default_rng(1).geometric(0.02, LANES * CHECKPOINT_ROWS + 5000).astype(np.uint32) % 900
     coder = RangeCoder(np.bincount(ids, minlength=1000))
