@@ -1,6 +1,9 @@
-"""Sums of long arrays over tasks."""
+"""Sums of long arrays over tasks, and the memory that hashing takes."""
+
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from heldout.llm import words
 
@@ -16,3 +19,13 @@ def test_total_adds_up_in_pieces_and_without_a_second_worker_per_task(spark, mon
 
     assert words.total(rows, count, 8).tolist() == [13, 13, 13, 13, 12, 12, 12, 12]
     assert words.total(rows.where("false"), count, 8).tolist() == [0] * 8
+
+
+def test_hashing_long_columns_takes_little_memory():
+    texts = pa.array(["some words of a text " * 500] * 800)  # 8 MB
+    tracemalloc.start()
+    for part in words.text_slices(iter([pa.record_batch({"text": texts})])):
+        words.WordHashes(part.column("text"), lower=True).shingle_sets(3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
