@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from heldout.llm import ngram_join
@@ -48,7 +49,7 @@ def edited_copies(seed, n_groups=6, copies=25):
     return rows
 
 
-@pytest.mark.parametrize("size,percent,block", [(3, 90, 1 << 20), (3, 90, 1500), (5, 80, 1 << 20)])
+@pytest.mark.parametrize("size,percent,block", [(3, 90, 1 << 20), (3, 90, 1500), (5, 80, 1 << 20), (3, 50, 1 << 20)])
 def test_components_equal_those_of_all_pairs(frame, size, percent, block):
     rows = edited_copies(size + block % 7)
     got = {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(frame(rows), size, percent, block).collect()}
@@ -70,6 +71,34 @@ def test_every_similar_pair_is_listed_and_counted_once(frame, block):
     assert len(pairs) > 100
 
 
+@pytest.mark.parametrize("percent", [30, 74, 75, 80, 90, 99, 100])
+def test_sets_at_the_threshold_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    order, sets = rng.integers(1, 9, ngram_join.ORDER_COUNTERS), [np.zeros(0, np.uint64)]
+    for size in [*range(1, 60), 100, 131, 200, 291, 292, 1000] * 3:
+        values = rng.integers(0, 1 << 63, 5 * size, dtype=np.uint64)
+        shared = size - int(rng.integers(0, size * (100 - percent) // 100 + 1))
+        other = values[size - shared:size - shared + 100 * shared // percent - (size - shared)]
+        sets += [np.sort(values[:size]), np.sort(other)]
+    marks, of = ngram_join.signatures(sets, order, percent)
+    listed = [set(marks[of == i].tolist()) for i in range(len(sets))]
+    assert listed[0] == set()
+    for a in range(1, len(sets), 2):
+        overlap = len(np.intersect1d(sets[a], sets[a + 1]))
+        assert 100 * overlap >= percent * (len(sets[a]) + len(sets[a + 1]) - overlap)
+        assert listed[a] & listed[a + 1]
+
+
+def test_texts_with_common_phrases_are_not_compared(frame):
+    rng = random.Random(3)
+    phrases = [" ".join(f"w{rng.randrange(5000)}" for _ in range(6)) for _ in range(300)]
+    docs = frame([(i, " ".join(rng.choice(phrases) for _ in range(40)), "en", "a") for i in range(200)])
+    rows, classes = ngram_join._set_classes(docs, 3, 90)
+    first = classes.join(rows.drop(*ngram_join.SET_KEY), classes.class_id == rows.doc_id).drop("doc_id")
+    assert first.count() == 200
+    assert ngram_join._candidate_groups(first, 1 << 20).count() < 20
+
+
 def test_odd_rows(odd, extra, frame):
     for docs in (odd, extra):
         got = sorted(ngram_join.similar_documents(docs, 3, 90).collect(), key=str)
