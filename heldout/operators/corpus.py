trigram_model_from_documents: count n-grams in parts of bounded size

Symptom: Counting the n-grams of documents spills to disk when a file holds a large row group.
Evidence: On 0.25 GB of documents in six files of one row group each, the counting tasks spilled 955 MB and held up to 470 MB. A task keeps every distinct n-gram of its row group in memory, many times the size of the text.
Fix: The documents, which are much smaller than their n-grams, are dealt out in parts of about 8 MB before n-grams are made. Their number follows the size of the table; small tables are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2670 -> 1930 s, shuffle 8.09 -> 8.41 GB, spill 0.77 -> 0.00 GB, read 6.29 -> 6.42 GB, longest task 109 -> 27 s, peak JVM execution memory of a task 940 -> 235 MB; at 6 GB of input CPU 15620 -> 11681 s, shuffle 37.26 -> 49.13 GB, spill 20.10 -> 0.00 GB, read 32.04 -> 35.71 GB, longest task 209 -> 86 s, peak JVM execution memory of a task 885 -> 403 MB; with hot keys, at 1 GB of input CPU 677 -> 628 s, shuffle 1.43 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -166,6 +166,26 @@ LONG_TEXT_CHARS = 1_000_000
 TOKEN_BLOCK = 100_000
 
 
+# Stored size of the documents whose n-grams one task counts. Each token starts an
+# n-gram that the count keeps in memory, which takes some twenty times this size.
+TEXT_PART_BYTES = 8 << 20
+
+
+def in_small_parts(documents: DataFrame, part_bytes: int | None = None) -> DataFrame:
+    """Deal out stored documents so that a task gets about ``part_bytes`` of them.
+
+    A scan gives a task a whole row group at least, whose distinct n-grams may
+    not fit its memory; they are then sorted and spilled, though they take many
+    times the space of the text. The text is sent instead. Tables that hold less
+    than that size for each core are returned unchanged.
+    """
+    stored = documents._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
+    parts = -(-stored // (part_bytes or TEXT_PART_BYTES))
+    if parts <= documents.sparkSession.sparkContext.defaultParallelism:
+        return documents
+    return documents.repartition(parts, *documents.columns)
+
+
 def _records_by_pattern(docs: DataFrame, n: int) -> DataFrame:
     """Records of whitespace-normalised texts: one look-ahead match per token start."""
     window = " ".join(["[^ ]+"] * n)

@@ -22,6 +22,7 @@ from heldout.operators.corpus import (
     MIN_TOKENS,
     fold_of,
     folded_records,
+    in_small_parts,
     kept_records,
     ngram_records_from_text,
     parse_ngram_records,
@@ -276,7 +277,7 @@ def resume_from_parameters(spark: SparkSession, tables_dir: str, out_dir: str |
 def document_fold_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Lazy (ngram, c0, c1) over every three consecutive tokens of the documents."""
     documents = spread_few_files(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    records = ngram_records_from_text(documents)
+    records = ngram_records_from_text(in_small_parts(documents))
     kept = kept_records(records, _stop_words(spark, tables_dir))
     return fold_counts(kept.withColumn("fold", fold_of(F.col("record_id"), seed)))
 

@@ -194,6 +194,25 @@ def test_large_stop_list_gives_the_same_model_from_documents(spark, tables, monk
     assert {(r.ngram, r.c0, r.c1) for r in model_jobs.document_fold_counts(spark, tables).collect()} == want
 
 
+def test_documents_are_counted_in_parts_of_bounded_size(spark, scratch, monkeypatch):
+    texts = [" ".join(f"w{i * k % 97}" for k in range(40)) for i in range(1200)] + [None, "", "two words", "a  b\n\tc"]
+    rows = [(i % 1000, text) for i, text in enumerate(texts)] + [(None, "a b c"), (7, "a b c"), (7, "a b c")]
+    cores = spark.sparkContext.defaultParallelism
+    documents = spark.createDataFrame(rows, "doc_id BIGINT, text STRING").withColumns({"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.lit(1).cast("bigint")})
+    documents.repartition(cores).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("w5",)], "word STRING").write.parquet(f"{scratch}/stop_words.parquet")
+    want = sorted(tuple(r) for r in model_jobs.document_fold_counts(spark, scratch).collect())
+    stored = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert C.in_small_parts(stored).rdd.getNumPartitions() == stored.rdd.getNumPartitions()
+
+    size = sum(os.path.getsize(f"{scratch}/documents.parquet/{f}") for f in os.listdir(f"{scratch}/documents.parquet") if f.endswith(".parquet"))
+    monkeypatch.setattr(C, "TEXT_PART_BYTES", size // (5 * cores))
+    assert C.in_small_parts(stored).rdd.getNumPartitions() >= 5 * cores
+    counts = model_jobs.document_fold_counts(spark, scratch)
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in counts.collect()) == want
+
+
 def test_an_existing_output_folder_is_refused(spark, tables, scratch):
     with open(os.path.join(scratch, "other.txt"), "w") as f:
         f.write("kept")
