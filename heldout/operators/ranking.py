@@ -48,7 +48,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     spark = df.sparkSession
     path = fresh_folder(spark, "ordered")
     df.orderBy(*order).write.parquet(path)
-    ordered = spark.read.parquet(path).select(
+    ordered = spark.read.schema(df.schema).parquet(path).select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
     )
     files = ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("_size")).select(
@@ -59,7 +59,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     )
     before = Window.orderBy("_part", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_file", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    # One row per written file: a bounded broadcast.
+    # One row per written file: a bounded broadcast. Saved, so the rows are counted once, however often the result is read.
+    offsets = cut_lineage(offsets, "file-offsets")
     return (
         ordered.join(F.broadcast(offsets), "_file")
         .withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("bigint"))

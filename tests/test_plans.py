@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from heldout.operators.ranking import with_position
 from heldout.plans import analysis, corpus, model, terms
 
 
@@ -34,3 +37,12 @@ def test_no_python_evaluation_in_batch_plans(spark, data_root):
                analysis.prefix_fanout(spark, tables)):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_positions_count_the_rows_of_each_file_once(spark):
+    rows = spark.range(1000).select((F.col("id") % 7).alias("a"), "id")
+    placed = with_position(rows, [F.col("a").asc(), F.col("id").desc()])
+    plan = _plan(placed)
+    assert "Window" not in plan and "Aggregate" not in plan  # else each use of the result would count them again
+    want = sorted(((i % 7, i) for i in range(1000)), key=lambda r: (r[0], -r[1]))
+    assert [(r.a, r.id) for r in sorted(placed.collect(), key=lambda r: r.position)] == want
