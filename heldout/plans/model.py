@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.text import first_tokens, format_12, space_tokens
@@ -71,11 +71,17 @@ def corpus_fold_counts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT
 
 
 def _save_counts(counts: DataFrame, out: str) -> DataFrame:
-    """Save the counts as stage lines, n-grams that fit no line apart, and return them as a saved table."""
-    counts = cut_lineage(counts, "fold-counts")
+    """Save the counts as stage lines, n-grams that fit no line apart, and return them as a saved table.
+
+    Whether any n-gram fits no line is told while the table is written; it is
+    read for them only then.
+    """
+    broken = Observation()
+    found = F.count_if(F.contains("ngram", F.lit("\n"))).alias("n")
+    counts = cut_lineage(counts.observe(broken, found), "fold-counts")
     with ThreadPoolExecutor(max_workers=2) as pool:
         lines = pool.submit(write_tsv, counts, f"{out}/fold_counts", ["ngram", "c0", "c1"])
-        write_unprintable(counts, f"{out}/quarantine/fold_counts")
+        write_unprintable(counts if broken.get["n"] else counts.limit(0), f"{out}/quarantine/fold_counts")
         lines.result()
     return counts
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from heldout.operators.ranking import with_position
 from heldout.plans import analysis, corpus, model, terms
+from heldout.sources.stages import write_unprintable
 
 
 def _plan(df) -> str:
@@ -46,3 +47,19 @@ def test_positions_count_the_rows_of_each_file_once(spark):
     assert "Window" not in plan and "Aggregate" not in plan  # else each use of the result would count them again
     want = sorted(((i % 7, i) for i in range(1000)), key=lambda r: (r[0], -r[1]))
     assert [(r.a, r.id) for r in sorted(placed.collect(), key=lambda r: r.position)] == want
+
+
+def test_counts_are_searched_for_line_feeds_only_when_there_are_some(spark, scratch, monkeypatch):
+    files = {}
+
+    def noted(df, path):
+        files[path] = len(df.inputFiles())
+        write_unprintable(df, path)
+
+    monkeypatch.setattr(model, "write_unprintable", noted)
+    for name, rows in {"none": [], "plain": [("a b c", 1, 0)], "broken": [("a b c", 1, 0), ("a b\nc d", 0, 2)]}.items():
+        saved = model._save_counts(spark.createDataFrame(rows, model.COUNTS_SCHEMA), f"{scratch}/{name}")
+        assert sorted(tuple(r) for r in saved.collect()) == sorted(rows)
+        path = f"{scratch}/{name}/quarantine/fold_counts"
+        assert (files[path] > 0) == (name == "broken")
+        assert [tuple(r) for r in spark.read.parquet(path).collect()] == rows[1:]
